@@ -132,7 +132,10 @@ def cluster_distance_sums(points: DataFrame, group: str, pid: str, cluster: str,
            .withColumn("blk", F.pmod(sampling.draw_hash("pid", purpose="block"), F.col("nb")).cast("int")))
     other = F.sequence(F.lit(0), F.col("nb") - 1)
     left = pts.select("g", "pid", "cl", "vec", F.col("blk").alias("i"), F.explode(other).alias("j"))
-    right = pts.select("g", "pid", "cl", "vec", F.explode(other).alias("i"), F.col("blk").alias("j"))
+    # Fresh aliases give the right side its own column identities, so the
+    # cogroup of two views of the same points is not a self-join.
+    right = pts.select(*[F.col(c).alias(c) for c in ("g", "pid", "cl", "vec")],
+                       F.explode(other).alias("i"), F.col("blk").alias("j"))
 
     sums = (left.groupBy("g", "i", "j").cogroup(right.groupBy("g", "i", "j"))
             .applyInPandas(lambda l, r: _block_sums(l, r), _SUMS_SCHEMA))

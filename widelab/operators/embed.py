@@ -28,18 +28,44 @@ KNN_BLOCK_ROWS = 1024
 
 # --------------------------------------------------------------------------- PCA
 
+MAX_PCA_FEATURES = 20000
+
+
 def fit_pca(rows: DataFrame, k: int, vec: str = "features"):
-    """(mean, loadings d x k, explained variance ratios) of centred PCA."""
-    from pyspark.ml.feature import PCA
+    """(mean, loadings d x k, explained variance ratios) of centred PCA.
+
+    The d x d covariance is accumulated on the executors (MLlib's
+    correlation with the per-feature standard deviations); only that
+    model-sized matrix reaches the driver, where NumPy's symmetric
+    eigen-solver takes the top ``k`` components.  ``d`` is the number of
+    selected features and is checked against ``MAX_PCA_FEATURES``.
+    """
     from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
+    from pyspark.ml.stat import Correlation, Summarizer
 
     data = rows.select(array_to_vector(vec).alias("v")).persist()
-    mean = np.asarray(data.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"].toArray())
-    model = PCA(k=k, inputCol="v", outputCol="p").fit(data)
-    pc = model.pc.toArray()
-    ratio = np.asarray(model.explainedVariance.toArray())
-    data.unpersist()
+    try:
+        first = data.first()
+        if first is None:
+            raise ValueError("PCA needs at least one row")
+        d = first["v"].size
+        if d > MAX_PCA_FEATURES:
+            raise ValueError(f"PCA over {d} features exceeds the limit of {MAX_PCA_FEATURES}; select features first")
+        summary = data.select(Summarizer.metrics("mean", "variance").summary(F.col("v")).alias("s")).first()["s"]
+        mean = np.asarray(summary["mean"].toArray(), dtype=np.float64)
+        sd = np.sqrt(np.maximum(np.asarray(summary["variance"].toArray(), dtype=np.float64), 0.0))
+        corr = np.array(Correlation.corr(data, "v").first()[0].toArray(), dtype=np.float64)
+    finally:
+        data.unpersist()
+    # Constant features have no correlation (NaN) and zero covariance.
+    corr = np.nan_to_num(corr, nan=0.0)
+    cov = corr * np.outer(sd, sd)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals = np.maximum(vals[order], 0.0)
+    total = vals.sum()
+    pc = np.array(vecs[:, order[:k]], dtype=np.float64)
+    ratio = vals[:k] / total if total > 0 else np.zeros(min(k, len(vals)))
     for c in range(pc.shape[1]):
         j = int(np.argmax(np.abs(pc[:, c])))
         if pc[j, c] < 0:

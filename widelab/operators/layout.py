@@ -182,7 +182,7 @@ def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.
     knn = embed.knn_graph(points, kk, vec="coords")
     edges = affinities(knn, ids, n, method, perp, kk).repartition(max(1, min(64, math.ceil(n / 2000))))
     init_rows, _ = embed.pca(points.select("col_pos", F.col("coords").alias("features")), 2)
-    init_df = init_rows.join(ids, "col_pos").select("idx", "coords").collect()
+    init_df = init_rows.join(ids.select("col_pos", "idx"), "col_pos").select("idx", "coords").collect()
     init = np.zeros((n, 2))
     for r in init_df:
         init[r["idx"]] = r["coords"][:2]

@@ -222,17 +222,22 @@ def assemble_vectors(cells: DataFrame, positions: DataFrame, value_col: str, n:
                      out_col: str = "values") -> DataFrame:
     """One array per sample with the value of feature ``pos`` at index ``pos``.
 
-    Cells are grouped by sample (bounded: one entry per feature), and a
-    position with no cell gets ``fill[pos]`` (NULL when ``fill`` is None).
+    Cells are grouped by sample (bounded: one entry per feature) and sorted by
+    position, so a complete sample is its sorted values.  A sample missing
+    some positions gets ``fill[pos]`` there (NULL when ``fill`` is None); the
+    fill vector is one folded literal, not one expression per feature.
     """
     joined = cells.join(F.broadcast(positions), "feature")
-    grouped = joined.groupBy(*group_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("pos"), F.col(value_col).cast("double")))).alias("__m"))
+    entries = F.array_sort(F.collect_list(F.struct(F.col("pos").cast("int").alias("pos"),
+                                                   F.col(value_col).cast("double").alias("v"))))
+    grouped = joined.groupBy(*group_cols).agg(entries.alias("__e"))
     if fill is None:
-        filler = F.array_repeat(F.lit(None).cast("double"), F.lit(n))
+        filler = F.array_repeat(F.lit(None).cast("double"), F.lit(int(n)))
     else:
-        filler = F.array(*[F.lit(float(x)) for x in fill])
-    vec = F.transform(filler, lambda f, i: F.coalesce(F.element_at(F.col("__m"), i), f))
+        filler = F.from_json(F.lit(json.dumps([float(x) for x in fill])), "array<double>")
+    lookup = F.map_from_entries(F.col("__e"))
+    gaps = F.transform(filler, lambda f, i: F.coalesce(F.element_at(lookup, i), f))
+    vec = F.when(F.size("__e") == F.lit(int(n)), F.col("__e.v")).otherwise(gaps)
     return grouped.select(*group_cols, vec.alias(out_col))
 
 

@@ -77,18 +77,14 @@ def _present_moments(cells: DataFrame) -> DataFrame:
 def exact_medians(cells: DataFrame, counts: DataFrame) -> DataFrame:
     """Exact median per feature (even count: mean of the middle two).
 
-    ``cells`` has (feature, v) with v present; ``counts`` has (feature,
-    n_present) and is bounded by the number of features.  Values are ranked
-    after one shuffle by feature; the sort spills when a feature is tall.
+    ``cells`` has (feature, v) with v present; ``counts`` lists the features
+    to keep.  Spark's exact ``median`` interpolates halfway between the two
+    middle values for an even count, which is that mean; the aggregate
+    combines partial value counts map-side, so a group holds at most one
+    feature's distinct values.
     """
-    w = Window.partitionBy("feature").orderBy("v")
-    ranked = (cells.select("feature", "v")
-              .withColumn("r", F.row_number().over(w))
-              .join(F.broadcast(counts.select("feature", "n_present")), "feature"))
-    lo = F.floor((F.col("n_present") - 1) / 2) + 1
-    hi = F.floor(F.col("n_present") / 2) + 1
-    middle = ranked.where((F.col("r") == lo) | (F.col("r") == hi))
-    return middle.groupBy("feature").agg(F.avg("v").alias("median"))
+    keep = cells.join(F.broadcast(counts.select("feature")), "feature", "left_semi")
+    return keep.groupBy("feature").agg(F.median("v").alias("median"))
 
 
 def fit_feature_stats(labelled: DataFrame, train_samples: DataFrame | None, n_train: int,

@@ -131,6 +131,24 @@ def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.coefficient_table(fitted(spark, p, "logreg_l2"), p.feature_names, p.classes, spark)
 
 
+def model_weights(spark: SparkSession, p: prep.Prepared) -> DataFrame:
+    """Weights of the fitted models as (model, class_code, gene, weight).
+
+    Linear models give one row per (class, feature); the forest gives one
+    importance per feature with no class.  The table has model size (classes
+    times selected features), not data size.
+    """
+    parts = []
+    for name in ("logreg_l2", "logreg_l1"):
+        coefs = M.coefficient_table(fitted(spark, p, name), p.feature_names, p.classes, spark)
+        parts.append(coefs.select(F.lit(name).alias("model"), F.col("class").alias("class_code"),
+                                  F.col("feature").alias("gene"), F.col("coef").alias("weight")))
+    imp = M.forest_importances(fitted(spark, p, "random_forest"), p.feature_names, spark)
+    parts.append(imp.select(F.lit("random_forest").alias("model"), F.lit(None).cast("string").alias("class_code"),
+                            "gene", "weight"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def score_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new deliveries with every stored model and append to a predictions table."""
     p = prepared(spark, data_dir)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from widelab.functions import ids
 from widelab.operators import cohort as cohort_ops
@@ -61,15 +62,18 @@ def read_cells(spark: SparkSession, cells_dir: str) -> DataFrame:
     return spark.read.parquet(cells_dir).select("col_pos", "sample_key", "feature", "value")
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version of the label table (older than ``before``)."""
     try:
-        versions = (spark.read.parquet(table_dir).select("version").distinct().collect())
-    except Exception:
+        table = spark.read.parquet(table_dir)
+    except AnalysisException:
         return None
-    if not versions:
+    if before is not None:
+        table = table.where(F.col("version") < F.lit(before))
+    latest = table.agg(F.max("version")).first()[0]
+    if latest is None:
         return None
-    latest = max(r[0] for r in versions)
-    return spark.read.parquet(f"{table_dir}/version={latest}")
+    return table.where(F.col("version") == F.lit(latest)).drop("version")
 
 
 def maintain_labels(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -85,10 +89,10 @@ def maintain_labels(spark: SparkSession, landing_dir: str, table_dir: str, check
                 .withColumn("label", ids.normalize_label("type")).where(F.col("label").isNotNull())
                 .groupBy("subject_id").agg(F.min_by(F.struct("row_pos", "label", "updated_at"), "row_pos").alias("r"))
                 .select("subject_id", "r.row_pos", "r.label", "r.updated_at"))
-        current = _latest_version(spark, table_dir)
+        # Never read a version this batch writes (a replay after a failure).
+        current = _latest_version(spark, table_dir, before=batch_id)
         if current is not None:
             current = current.select("subject_id", "row_pos", "label", "updated_at")
-            # Never read a version this batch writes (a replay after failure).
             merged = (current.unionByName(cand).groupBy("subject_id")
                       .agg(F.min_by(F.struct("row_pos", "label", "updated_at"), "row_pos").alias("r"))
                       .select("subject_id", "r.row_pos", "r.label", "r.updated_at"))
