@@ -54,21 +54,24 @@ def adjusted_rand(df: DataFrame, truth: str, cluster: str, group: list[str]) ->
 
 
 def normalized_mutual_info(df: DataFrame, truth: str, cluster: str, group: list[str]) -> DataFrame:
-    """NMI with the arithmetic mean of the two entropies (natural logs)."""
+    """NMI with the arithmetic mean of the two entropies (natural logs).
+
+    Column names differ by more than case (Spark resolves names without it).
+    """
     group = list(group)
     cont = _contingency(df, group, truth, cluster)
     w = Window.partitionBy(*group)
     wa = Window.partitionBy(*group, truth)
     wb = Window.partitionBy(*group, cluster)
-    c = (cont.withColumn("N", F.sum("n").over(w))
+    c = (cont.withColumn("total", F.sum("n").over(w))
          .withColumn("a", F.sum("n").over(wa)).withColumn("b", F.sum("n").over(wb)))
-    mi = c.groupBy(*group).agg(F.sum(F.col("n") / F.col("N") * F.log(F.col("n") * F.col("N") / (F.col("a") * F.col("b")))).alias("I"))
+    mi = c.groupBy(*group).agg(F.sum(F.col("n") / F.col("total") * F.log(F.col("n") * F.col("total") / (F.col("a") * F.col("b")))).alias("I"))
     ha = (cont.groupBy(*group, truth).agg(F.sum("n").alias("a"))
-          .withColumn("N", F.sum("a").over(w))
-          .groupBy(*group).agg((-F.sum(F.col("a") / F.col("N") * F.log(F.col("a") / F.col("N")))).alias("Ha")))
+          .withColumn("total", F.sum("a").over(w))
+          .groupBy(*group).agg((-F.sum(F.col("a") / F.col("total") * F.log(F.col("a") / F.col("total")))).alias("Ha")))
     hb = (cont.groupBy(*group, cluster).agg(F.sum("n").alias("b"))
-          .withColumn("N", F.sum("b").over(w))
-          .groupBy(*group).agg((-F.sum(F.col("b") / F.col("N") * F.log(F.col("b") / F.col("N")))).alias("Hb")))
+          .withColumn("total", F.sum("b").over(w))
+          .groupBy(*group).agg((-F.sum(F.col("b") / F.col("total") * F.log(F.col("b") / F.col("total")))).alias("Hb")))
     j = mi.join(ha, group).join(hb, group)
     eps = 1e-15
     both0 = (F.abs("Ha") < eps) & (F.abs("Hb") < eps)
