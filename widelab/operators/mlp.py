@@ -199,6 +199,21 @@ def _average(blobs: list[bytes], counts: list[int], is_state: bool) -> bytes:
     return buf.getvalue()
 
 
+def _shard_pass(bnet, bstate, wc: np.ndarray, batch: int, lr: float, dropout: float, seed: int,
+                epoch: int, step: int):
+    """The per-shard Adam pass of one epoch, as a one-argument pandas function."""
+
+    def shard_pass(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        y = pdf["class_idx"].to_numpy().astype(np.int64)
+        sid = int(pdf["shard"].iloc[0])
+        nb, sb, loss, n, steps = _adam_epoch(bnet.value, bstate.value, x, y, wc, batch, lr, dropout,
+                                             seed * 1_000_003 + epoch * 1009 + sid, step)
+        return pd.DataFrame({"net": [nb], "state": [sb], "loss": [loss], "n": [n], "steps": [steps]})
+
+    return shard_pass
+
+
 def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight: np.ndarray,
                   hidden: int = HIDDEN, latent: int = LATENT, dropout: float = 0.25, epochs: int = 120,
                   batch: int = 128, lr: float = 1e-3, patience: int = 15, min_delta: float = 1e-5,
@@ -228,14 +243,7 @@ def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight
     for epoch in range(1, epochs + 1):
         bnet, bstate = sc.broadcast(net.to_bytes()), sc.broadcast(state)
 
-        def shard_pass(pdf: pd.DataFrame, epoch=epoch, bnet=bnet, bstate=bstate, step=step) -> pd.DataFrame:
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            y = pdf["class_idx"].to_numpy().astype(np.int64)
-            sid = int(pdf["shard"].iloc[0])
-            nb, sb, loss, n, steps = _adam_epoch(bnet.value, bstate.value, x, y, wc, batch, lr, dropout,
-                                                 seed * 1_000_003 + epoch * 1009 + sid, step)
-            return pd.DataFrame({"net": [nb], "state": [sb], "loss": [loss], "n": [n], "steps": [steps]})
-
+        shard_pass = _shard_pass(bnet, bstate, wc, batch, lr, dropout, seed, epoch, step)
         outs = (data.groupBy("shard")
                 .applyInPandas(shard_pass, "net binary, state binary, loss double, n long, steps long")
                 .collect())
