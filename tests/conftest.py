@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from widelab.session import build_session
+from widelab.session import build_session, checkpoint_root
 
 
 def data_root() -> str:
@@ -17,8 +16,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", shuffle_partitions=8, app_name="widelab-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="widelab-tests-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 

@@ -141,7 +141,7 @@ def _complete_copy(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def cache_folder(spark: SparkSession, cache_dir: str | None) -> str:
-    return cache_dir or f"{wsession.checkpoint_root(spark).rstrip('/')}/widelab-datasets"
+    return cache_dir or f"{wsession.store_root(spark).rstrip('/')}/widelab-datasets"
 
 
 LABELLED_MATRIX_COLUMNS = ["col_pos", "sample_col", "label", "feature", "value"]

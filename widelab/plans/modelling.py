@@ -28,7 +28,7 @@ MODEL_NAMES = ["majority", "logreg_l2", "logreg_l1", "random_forest"]
 
 def _store(spark: SparkSession, p: prep.Prepared) -> str:
     digest = hashlib.sha256(json.dumps(sorted(p.rows.inputFiles())).encode()).hexdigest()[:24]
-    return f"{wsession.checkpoint_root(spark).rstrip('/')}/widelab-models/{digest}"
+    return f"{wsession.store_root(spark).rstrip('/')}/widelab-models/{digest}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

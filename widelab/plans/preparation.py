@@ -39,7 +39,7 @@ def prepared(spark: SparkSession, data_dir: str, top_n: int | None = 2000, test_
     key = json.dumps({"src": sorted(labelled.inputFiles()), "top_n": top_n, "test": test_size,
                       "miss": max_missing, "var": min_variance, "seed": sampling.DEFAULT_SEED}, sort_keys=True)
     digest = hashlib.sha256(key.encode()).hexdigest()[:24]
-    root = f"{wsession.checkpoint_root(spark).rstrip('/')}/widelab-prepared/{digest}"
+    root = f"{wsession.store_root(spark).rstrip('/')}/widelab-prepared/{digest}"
     if _stored(spark, f"{root}/rows") and _stored(spark, f"{root}/feature_stats"):
         rows = spark.read.parquet(f"{root}/rows")
         stats = spark.read.parquet(f"{root}/feature_stats")

@@ -35,25 +35,46 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Clusters name a shared folder there; every executor can read it.  Only a
-    local session without the setting gets a fresh folder under the system
-    temporary directory, and the setting is then recorded on the session.
+    Clusters name a shared folder there; every executor can read it.  The
+    setting is static, so a session without it (a local test run) uses the
+    context's checkpoint folder, set once to a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="widelab-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="widelab-ckpt-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+STORE_ROOT_KEY = "widelab.store.root"
+
+
+def store_root(spark: SparkSession) -> str:
+    """Folder for stored intermediates and outputs: the session's store setting or the checkpoint folder.
+
+    A caller can point one session at its own subfolder of the shared folder
+    (``use_store_root``), for example to run a study without reusing earlier
+    stored copies.
+    """
+    return spark.conf.get(STORE_ROOT_KEY, None) or checkpoint_root(spark)
+
+
+def use_store_root(spark: SparkSession, root: str) -> None:
+    spark.conf.set(STORE_ROOT_KEY, root)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the shared checkpoint folder for one write."""
-    root = checkpoint_root(spark).rstrip("/")
+    root = store_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
