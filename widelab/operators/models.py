@@ -13,6 +13,7 @@ off because the rows are already scaled.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
@@ -35,6 +36,28 @@ def with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fv", array_to_vector("features"))
 
 
+# Target bytes of feature data per partition while fitting.  Iterative
+# solvers run one job per iteration, so tiny partitions cost scheduling on
+# every step and huge ones leave executors idle.
+FIT_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def sized_for_fitting(rows: DataFrame, n_rows: int, d: int) -> DataFrame:
+    """Rows in ceil(n_rows * d * 8 / FIT_PARTITION_BYTES) partitions (at least one)."""
+    parts = max(1, math.ceil(n_rows * max(d, 1) * 8 / FIT_PARTITION_BYTES))
+    current = rows.rdd.getNumPartitions()
+    if parts < current:
+        return rows.coalesce(parts)
+    if parts > current:
+        return rows.repartition(parts)
+    return rows
+
+
+def _width(rows: DataFrame) -> int:
+    first = rows.select(F.size("features").alias("d")).first()
+    return int(first["d"]) if first else 0
+
+
 def balanced_weights(train: DataFrame, k: int) -> DataFrame:
     """Rows with weight n / (K n_c) of their class."""
     counts = train.groupBy("class_idx").agg(F.count(F.lit(1)).alias("n_c"))
@@ -70,8 +93,8 @@ def majority_predict(rows: DataFrame, majority_idx: int, classes: list[str]) ->
 def fit_logreg_l2(train: DataFrame, classes: list[str], c: float = 1.0, max_iter: int = 1000,
                   tol: float = 1e-6) -> LogisticRegressionModel:
     k = len(classes)
-    data = with_vectors(balanced_weights(train, k)).persist()
-    n = data.count()
+    n = train.count()
+    data = sized_for_fitting(with_vectors(balanced_weights(train, k)), n, _width(train)).persist()
     lr = LogisticRegression(featuresCol="fv", labelCol="class_idx", weightCol="w",
                             family="binomial" if k == 2 else "multinomial",
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
@@ -97,8 +120,8 @@ def fit_logreg_l1_ovr(train: DataFrame, classes: list[str], c: float = 0.5, max_
     from driver threads; each is an ordinary distributed MLlib fit.
     """
     k = len(classes)
-    data = with_vectors(train).persist()
-    n = data.count()
+    n = train.count()
+    data = sized_for_fitting(with_vectors(train), n, _width(train)).persist()
     counts = {int(r[0]): int(r[1]) for r in data.groupBy("class_idx").count().collect()}
     targets = [1] if k == 2 else list(range(k))
 
@@ -160,8 +183,9 @@ def fit_random_forest(train: DataFrame, classes: list[str], n_trees: int = 200,
                       seed: int = 42, max_bins: int = 32) -> RandomForestClassificationModel:
     """200 trees, sqrt(d) candidate features per split, class-balanced row weights."""
     k = len(classes)
-    data = with_vectors(balanced_weights(train, k)).withColumn(
-        "class_idx", F.col("class_idx").cast("double")).persist()
+    n = train.count()
+    data = sized_for_fitting(with_vectors(balanced_weights(train, k)).withColumn(
+        "class_idx", F.col("class_idx").cast("double")), n, _width(train)).persist()
     rf = RandomForestClassifier(featuresCol="fv", labelCol="class_idx", weightCol="w",
                                 numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth,
                                 maxBins=max_bins, seed=seed, subsamplingRate=1.0, bootstrap=True)
