@@ -225,28 +225,43 @@ def sampled_silhouette(points: DataFrame, group: str, pid: str, cluster: str, ve
 
 # --------------------------------------------------------------------------- k-means
 
+KMEANS_PARTITION_BYTES = 64 * 1024 * 1024
+
+
 def kmeans_best_of(points: DataFrame, k: int, starts: int = 20, seed: int = sampling.DEFAULT_SEED,
-                   vec: str = "coords", max_iter: int = 300, tol: float = 1e-4):
+                   vec: str = "coords", max_iter: int = 300, tol: float = 1e-4, parallelism: int = 8):
     """K-means (k-means||, MLlib) restarted ``starts`` times; the lowest cost wins.
 
     Returns (model, cost, costs of all starts).  The input is persisted once
-    and every start reads it.
+    in partitions sized by its bytes, and the starts run concurrently from
+    driver threads (each an ordinary distributed fit with its own seed); a
+    tie in cost goes to the earlier start, so the result does not depend on
+    thread timing.
     """
+    import concurrent.futures as cf
+
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    data = points.withColumn("__v", array_to_vector(F.col(vec))).persist()
-    best, best_cost, costs = None, math.inf, []
-    for i in range(starts):
+    staged = points.withColumn("__v", array_to_vector(F.col(vec)))
+    n = points.count()
+    first = points.select(F.size(vec).alias("d")).first()
+    d = int(first["d"]) if first else 1
+    parts = max(1, math.ceil(n * max(d, 1) * 8 / KMEANS_PARTITION_BYTES))
+    data = (staged.coalesce(parts) if parts < staged.rdd.getNumPartitions() else staged.repartition(parts)).persist()
+
+    def fit(i: int):
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="__v",
                     predictionCol="cluster", initMode="k-means||")
         model = km.fit(data)
-        cost = model.summary.trainingCost
-        costs.append(cost)
-        if cost < best_cost:
-            best, best_cost = model, cost
+        return model, model.summary.trainingCost
+
+    with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(fit, range(starts)))
     data.unpersist()
-    return best, best_cost, costs
+    costs = [c for _, c in fitted]
+    best_i = min(range(len(fitted)), key=lambda i: (costs[i], i))
+    return fitted[best_i][0], costs[best_i], costs
 
 
 def kmeans_assign(model, points: DataFrame, vec: str = "coords") -> DataFrame:

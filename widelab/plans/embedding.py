@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widelab import session as wsession
 from widelab.operators import cluster, embed, layout, mlp, prep
 from widelab.plans import common
 from widelab.plans.preparation import prepared
@@ -14,12 +18,26 @@ KMEANS_STARTS = 20
 PCA_SPACE_COMPONENTS = 20
 
 
-def eda_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Exploration rows as vectors, features in ascending name order."""
-    rows, names = prep.eda_vectors(common.labelled_matrix(spark, data_dir), order="name")
-    out = common.out_dir(spark, "eda-rows")
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out), names
+def eda_rows(spark: SparkSession, data_dir: str, top_n: int = 3000,
+             max_missing: float = 0.2) -> tuple[DataFrame, list[str]]:
+    """Exploration rows as vectors, features in ascending name order.
+
+    Stored once per labelled matrix and parameter set (with the feature
+    names beside them), so every projection, clustering and layout job reads
+    the same rows without refitting them.
+    """
+    labelled = common.labelled_matrix(spark, data_dir)
+    key = json.dumps({"src": sorted(labelled.inputFiles()), "top_n": top_n, "miss": max_missing},
+                     sort_keys=True)
+    root = f"{wsession.store_root(spark).rstrip('/')}/widelab-eda/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    if wsession.is_complete(spark, f"{root}/rows") and wsession.is_complete(spark, f"{root}/names"):
+        names = [r["feature"] for r in spark.read.parquet(f"{root}/names").orderBy("pos").collect()]
+        return spark.read.parquet(f"{root}/rows"), names
+    rows, names = prep.eda_vectors(labelled, top_n=top_n, max_missing=max_missing, order="name")
+    rows.write.mode("overwrite").parquet(f"{root}/rows")
+    spark.createDataFrame(list(enumerate(names)), "pos int, feature string").write.mode("overwrite").parquet(
+        f"{root}/names")
+    return spark.read.parquet(f"{root}/rows"), names
 
 
 def pca(spark: SparkSession, data_dir: str, n_components: int = 2) -> DataFrame:

@@ -82,3 +82,12 @@ def ensure_local_dir(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished (its commit marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
+    except Exception:
+        return False
