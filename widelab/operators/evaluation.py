@@ -95,6 +95,12 @@ def classification_metrics(preds: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- AUC
 
+# Score ranges for exact AUC.  Probabilities lie in [0, 1]; other scores
+# are clamped into the first or last range, which keeps the result exact
+# (ranges only split the work).
+AUC_BUCKETS = 1024
+
+
 def class_scores(preds: DataFrame, classes: Sequence[str]) -> DataFrame:
     """(model, class, score, is_pos) with probs position i read as class i."""
     arr = F.array(*[F.lit(c) for c in classes])
@@ -112,8 +118,21 @@ def roc_auc_ovr(preds: DataFrame, classes: Sequence[str]) -> DataFrame:
     scored = class_scores(preds.where(F.col("probs").isNotNull()), classes)
     by_score = scored.groupBy("model", "class", "score").agg(
         F.count_if("is_pos").alias("pos"), F.count_if(~F.col("is_pos")).alias("neg"))
-    below = Window.partitionBy("model", "class").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    acc = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    # Negatives below each score, without ranking a whole (model, class) in
+    # one task: scores fall into AUC_BUCKETS ranges; per-range negative
+    # counts give each range an offset (a table of models x classes x
+    # ranges), and ranking happens only inside a range.
+    bucket = F.least(F.greatest(F.floor(F.col("score") * AUC_BUCKETS), F.lit(0)),
+                     F.lit(AUC_BUCKETS - 1)).cast("int")
+    by_score = by_score.withColumn("bucket", bucket)
+    per_bucket = by_score.groupBy("model", "class", "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    earlier = Window.partitionBy("model", "class").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("model", "class", "bucket",
+                                F.coalesce(F.sum("bucket_neg").over(earlier), F.lit(0)).alias("offset"))
+    below = (Window.partitionBy("model", "class", "bucket").orderBy("score")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    acc = (by_score.join(F.broadcast(offsets), ["model", "class", "bucket"])
+           .withColumn("neg_below", F.col("offset") + F.coalesce(F.sum("neg").over(below), F.lit(0))))
     auc = acc.groupBy("model", "class").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("u"),
         F.sum("pos").alias("p"), F.sum("neg").alias("q"))
