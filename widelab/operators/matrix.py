@@ -37,6 +37,10 @@ def matrix_header(matrix_columns: DataFrame) -> DataFrame:
     return out
 
 
+# Chosen sets up to this many columns add a min/max filter to the scan.
+SCAN_FILTER_COLUMNS = 1_000_000
+
+
 def matrix_scan(expression: DataFrame, chosen: DataFrame, bound: int | None = None) -> DataFrame:
     """Cells of the chosen columns only, values as double with NaN as NULL.
 
@@ -45,6 +49,14 @@ def matrix_scan(expression: DataFrame, chosen: DataFrame, bound: int | None = No
     """
     cols = chosen.select("col_pos").distinct()
     cells = expression.select("feature_pos", "gene_id", "col_pos", "value")
+    # A small chosen set also becomes a range filter on the scan itself, so
+    # Parquet statistics skip row groups holding only other columns (a new
+    # delivery's cells sit in their own files).
+    n_cols = bound if bound is not None else cols.count()
+    if n_cols <= SCAN_FILTER_COLUMNS:
+        span = cols.agg(F.min("col_pos").alias("lo"), F.max("col_pos").alias("hi")).first()
+        if span["lo"] is not None:
+            cells = cells.where(F.col("col_pos").between(int(span["lo"]), int(span["hi"])))
     picked = sampling.join_small(cells, cols, "col_pos", "left_semi", known_rows=bound)
     return picked.select("feature_pos", "gene_id", "col_pos",
                          ids.nullify_nan("value").alias("value"))
