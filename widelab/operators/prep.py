@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from widelab import session as wsession
 from widelab.functions import ids
 from widelab.operators import sampling
 from widelab.operators.matrix import assemble_vectors
@@ -62,18 +63,6 @@ def sample_table(labelled: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- statistics
 
-def _present_moments(cells: DataFrame) -> DataFrame:
-    """Per feature over present values: count, mean, M2, min, max."""
-    v = F.col("v")
-    return cells.groupBy("feature").agg(
-        F.count(v).alias("n_present"),
-        F.avg(v).alias("mean_present"),
-        (F.var_pop(v) * F.count(v)).alias("m2_present"),
-        F.min(v).alias("min_present"),
-        F.max(v).alias("max_present"),
-    )
-
-
 def exact_medians(cells: DataFrame, counts: DataFrame) -> DataFrame:
     """Exact median per feature (even count: mean of the middle two).
 
@@ -98,20 +87,31 @@ def fit_feature_stats(labelled: DataFrame, train_samples: DataFrame | None, n_tr
     0-based rank among the selected top-``top_n`` features by variance
     (ties: name ascending) and NULL for unselected features.
     """
+    wsession.checkpoint_root(labelled.sparkSession)
     cells = labelled.select("col_pos", "feature", ids.nullify_nonfinite("value").alias("v"))
     if train_samples is not None:
-        cells = sampling.join_small(cells, train_samples.select("col_pos"), "col_pos", "left_semi")
-    features = labelled.select("feature").distinct()
-    moments = features.join(F.broadcast(_present_moments(cells)), "feature", "left").fillna(
-        0, subset=["n_present"])
+        flags = train_samples.select("col_pos", F.lit(True).alias("__train"))
+        cells = sampling.join_small(cells, flags, "col_pos", "left")
+        tv = F.when(F.col("__train"), F.col("v"))
+    else:
+        tv = F.col("v")
+    # One pass over the cells gives every feature (all rows) with the
+    # moments of its training values; the result has one row per feature, so
+    # it is checkpointed and every later step reads that small table instead
+    # of rescanning the matrix.
+    moments = cells.groupBy("feature").agg(
+        F.count(tv).alias("n_present"),
+        F.avg(tv).alias("mean_present"),
+        (F.var_pop(tv) * F.count(tv)).alias("m2_present"),
+        F.min(tv).alias("min_present"),
+        F.max(tv).alias("max_present"),
+    ).checkpoint(eager=True)
     n = float(n_train)
     stats = moments.withColumn("missing_fraction", (F.lit(n) - F.col("n_present")) / F.lit(n))
     kept_missing = F.col("missing_fraction") <= F.lit(float(max_missing))
 
-    present = cells.where(F.col("v").isNotNull())
-    medians = exact_medians(present.join(F.broadcast(stats.where(kept_missing).select("feature")),
-                                         "feature", "left_semi"),
-                            stats.where(kept_missing))
+    present = cells.select("feature", tv.alias("v")).where(F.col("v").isNotNull())
+    medians = exact_medians(present, stats.where(kept_missing))
     stats = stats.join(F.broadcast(medians), "feature", "left")
 
     # Moments after filling the m gaps with the median (pairwise combination).
@@ -223,8 +223,6 @@ def prepare_model_data(labelled: DataFrame, test_size: float = 0.2, max_missing:
     ``out_dir`` (a fresh folder under the session's checkpoint folder by
     default) and read back, which also cuts the lineage for model fitting.
     """
-    from widelab import session as wsession
-
     spark = labelled.sparkSession
     classes = class_list(labelled)
     if split is None:
