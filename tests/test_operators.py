@@ -263,3 +263,23 @@ def test_network_training_lowers_loss(spark):
     losses = [h["val_loss"] for h in res.history]
     assert min(losses) < losses[0]
     assert max(h["val_accuracy"] for h in res.history) > 0.8
+
+
+# --------------------------------------------------------------------------- layouts
+
+@pytest.mark.parametrize("method", ["tsne", "umap"])
+def test_layout_keeps_clusters_apart(spark, method):
+    from widelab.operators import layout
+
+    rng = np.random.default_rng(13)
+    centres = np.eye(3, 5) * 12.0
+    labels = np.repeat(np.arange(3), 20)
+    x = centres[labels] + rng.normal(size=(60, 5))
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(60)], "col_pos long, coords array<double>")
+    out = layout.embed_layout(df, method, 60, iterations=200).orderBy("col_pos").toPandas()
+    y = out[["dim1", "dim2"]].to_numpy()
+    assert np.isfinite(y).all()
+    d = np.sqrt(((y[:, None] - y[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    nearest = labels[np.argmin(d, axis=1)]
+    assert (nearest == labels).mean() >= 0.9

@@ -18,7 +18,7 @@ Both layouts share one shape of work:
 
 Coordinates are n x 2 doubles and travel as one broadcast per round, which
 is checked against a size limit.  Results are layouts, not reproductions of
-any single-machine solver; they are judged by neighbourhood preservation.
+any single-machine solver; they are assessed by neighbourhood preservation.
 """
 
 from __future__ import annotations
