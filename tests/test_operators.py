@@ -283,3 +283,20 @@ def test_layout_keeps_clusters_apart(spark, method):
     np.fill_diagonal(d, np.inf)
     nearest = labels[np.argmin(d, axis=1)]
     assert (nearest == labels).mean() >= 0.9
+
+
+def test_network_early_stopping_law(spark):
+    rng = np.random.default_rng(6)
+    n, d, k = 80, 6, 2
+    y = rng.integers(0, k, n)
+    x = rng.normal(size=(n, d))
+    rows = [(i, str(y[i]), int(y[i]), x[i].tolist()) for i in range(n)]
+    df = spark.createDataFrame(rows, "col_pos long, label string, class_idx int, features array<double>")
+    fit, val = df.where(F.col("col_pos") % 4 != 0), df.where(F.col("col_pos") % 4 == 0)
+    res = mlp.train_network(fit, val, k, d, np.ones(k), epochs=40, batch=16, lr=0.02, patience=3)
+    epochs = [h["epoch"] for h in res.history]
+    assert epochs == list(range(1, len(epochs) + 1))
+    assert len(epochs) < 40
+    assert res.best_epoch == len(epochs) - 3
+    losses = [h["val_loss"] for h in res.history]
+    assert losses[res.best_epoch - 1] == min(losses)

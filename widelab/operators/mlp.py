@@ -199,19 +199,46 @@ def _average(blobs: list[bytes], counts: list[int], is_state: bool) -> bytes:
     return buf.getvalue()
 
 
-def _shard_pass(bnet, bstate, wc: np.ndarray, batch: int, lr: float, dropout: float, seed: int,
+_PASS_SCHEMA = ("role string, net binary, state binary, loss double, n long, steps long, "
+                "wl double, w double, ok long")
+
+
+def _epoch_pass(bnet, bstate, wc: np.ndarray, batch: int, lr: float, dropout: float, seed: int,
                 epoch: int, step: int):
-    """The per-shard Adam pass of one epoch, as a one-argument pandas function."""
+    """One epoch's work per group, as a one-argument pandas function.
+
+    'fit' groups run Adam from the broadcast weights over their shard;
+    'val' groups score the same broadcast weights (the result of the
+    previous epoch) on their share of the validation rows.
+    """
 
-    def shard_pass(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         y = pdf["class_idx"].to_numpy().astype(np.int64)
         sid = int(pdf["shard"].iloc[0])
+        if pdf["role"].iloc[0] == "val":
+            model = Network.from_bytes(bnet.value)
+            p = softmax(forward(model, x)[2])
+            w = wc[y]
+            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
+            return pd.DataFrame({"role": ["val"], "net": [None], "state": [None], "loss": [0.0], "n": [len(y)],
+                                 "steps": [0], "wl": [float((w * nll).sum())], "w": [float(w.sum())],
+                                 "ok": [int((p.argmax(1) == y).sum())]})
         nb, sb, loss, n, steps = _adam_epoch(bnet.value, bstate.value, x, y, wc, batch, lr, dropout,
                                              seed * 1_000_003 + epoch * 1009 + sid, step)
-        return pd.DataFrame({"net": [nb], "state": [sb], "loss": [loss], "n": [n], "steps": [steps]})
+        return pd.DataFrame({"role": ["fit"], "net": [nb], "state": [sb], "loss": [loss], "n": [n],
+                             "steps": [steps], "wl": [0.0], "w": [0.0], "ok": [0]})
 
-    return shard_pass
+    return run
+
+
+def _val_metrics(outs) -> tuple[float, float]:
+    vals = [o for o in outs if o["role"] == "val"]
+    w = sum(o["w"] for o in vals)
+    n = sum(int(o["n"]) for o in vals)
+    if not n:
+        return float("nan"), float("nan")
+    return sum(o["wl"] for o in vals) / w, sum(int(o["ok"]) for o in vals) / n
 
 
 def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight: np.ndarray,
@@ -222,51 +249,70 @@ def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight
 
     ``train`` and ``val`` have (col_pos, class_idx, features).  The number of
     shards grows with the data so that no task holds more than
-    ``max_shard_rows`` rows; data that fits one shard trains exactly like
-    sequential Adam.  Each epoch is one Spark job for the shards' Adam passes
-    and one for validation sums.
+    ``max_shard_rows`` rows (validation rows are sharded the same way); data
+    that fits one shard trains exactly like sequential Adam.  Each epoch is
+    one Spark job: the shards' Adam passes from the current weights, and the
+    validation sums of those same weights (which closes the previous
+    epoch's history row).  The last epoch's validation takes one more job.
     """
     import math
 
     spark = train.sparkSession
     sc = spark.sparkContext
     shards = max(1, math.ceil(train.count() / max_shard_rows))
+    val_shards = max(1, math.ceil(val.count() / max_shard_rows))
     net = init_network(d, k, seed, hidden, latent)
     state = _zero_state(net)
-    shard_col = F.pmod(sampling.draw_hash("col_pos", seed, "shard"), F.lit(shards)).cast("int")
-    data = train.select(shard_col.alias("shard"), "class_idx", "features").persist()
-    vdata = val.select("class_idx", "features").persist()
+    fit_shard = F.pmod(sampling.draw_hash("col_pos", seed, "shard"), F.lit(shards)).cast("int")
+    val_shard = F.pmod(sampling.draw_hash("col_pos", seed, "val-shard"), F.lit(val_shards)).cast("int")
+    data = (train.select(F.lit("fit").alias("role"), fit_shard.alias("shard"), "class_idx", "features")
+            .unionByName(val.select(F.lit("val").alias("role"), val_shard.alias("shard"), "class_idx", "features"))
+            .persist())
     wc = np.asarray(class_weight, dtype=np.float64)
     best_loss, best_net, best_epoch, since = np.inf, net, 0, 0
     history = []
     step = 0
+    pending = None   # (epoch, train_loss, weights) waiting for their validation
+    stopped = False
     for epoch in range(1, epochs + 1):
         bnet, bstate = sc.broadcast(net.to_bytes()), sc.broadcast(state)
-
-        shard_pass = _shard_pass(bnet, bstate, wc, batch, lr, dropout, seed, epoch, step)
-        outs = (data.groupBy("shard")
-                .applyInPandas(shard_pass, "net binary, state binary, loss double, n long, steps long")
-                .collect())
-        counts = [int(o["n"]) for o in outs]
-        net = Network.from_bytes(_average([bytes(o["net"]) for o in outs], counts, False))
-        state = _average([bytes(o["state"]) for o in outs], counts, True)
-        step += max(int(o["steps"]) for o in outs)
-        train_loss = sum(o["loss"] for o in outs) / max(1, sum(counts))
+        run = _epoch_pass(bnet, bstate, wc, batch, lr, dropout, seed, epoch, step)
+        job = data if pending is not None else data.where(F.col("role") == "fit")
+        outs = job.groupBy("role", "shard").applyInPandas(run, _PASS_SCHEMA).collect()
         bnet.unpersist()
         bstate.unpersist()
-        val_loss, val_acc = evaluate_network(vdata, net, wc)
-        history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "val_accuracy": val_acc})
-        if val_loss < best_loss - min_delta:
-            best_loss, best_net, best_epoch, since = val_loss, net, epoch, 0
-        else:
-            since += 1
-            if since >= patience:
+        if pending is not None:
+            stopped, best_loss, best_net, best_epoch, since = _close_epoch(
+                history, pending, _val_metrics(outs), best_loss, best_net, best_epoch, since, min_delta, patience)
+            if stopped:
                 break
+        fits = [o for o in outs if o["role"] == "fit"]
+        counts = [int(o["n"]) for o in fits]
+        new_net = Network.from_bytes(_average([bytes(o["net"]) for o in fits], counts, False))
+        state = _average([bytes(o["state"]) for o in fits], counts, True)
+        step += max(int(o["steps"]) for o in fits)
+        pending = (epoch, sum(o["loss"] for o in fits) / max(1, sum(counts)), new_net)
+        net = new_net
+    if pending is not None and not stopped:
+        vdata = data.where(F.col("role") == "val").select("class_idx", "features")
+        _, best_loss, best_net, best_epoch, since = _close_epoch(
+            history, pending, evaluate_network(vdata, pending[2], wc), best_loss, best_net, best_epoch, since,
+            min_delta, patience)
     data.unpersist()
-    vdata.unpersist()
     return TrainResult(best_net, history, best_epoch)
 
 
+def _close_epoch(history, pending, metrics, best_loss, best_net, best_epoch, since, min_delta, patience):
+    """Record an epoch's history row and apply the early-stopping rule."""
+    epoch, train_loss, net = pending
+    val_loss, val_acc = metrics
+    history.append({"epoch": epoch, "train_loss": train_loss, "val_loss": val_loss, "val_accuracy": val_acc})
+    if val_loss < best_loss - min_delta:
+        return False, val_loss, net, epoch, 0
+    since += 1
+    return since >= patience, best_loss, best_net, best_epoch, since
+
+
 def evaluate_network(rows: DataFrame, net: Network, class_weight: np.ndarray) -> tuple[float, float]:
     """Weighted cross-entropy and accuracy of ``net`` on rows, summed on executors."""
     bc = rows.sparkSession.sparkContext.broadcast(net.to_bytes())

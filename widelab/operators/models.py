@@ -42,9 +42,9 @@ def with_vectors(rows: DataFrame) -> DataFrame:
 FIT_PARTITION_BYTES = 64 * 1024 * 1024
 
 
-def sized_for_fitting(rows: DataFrame, n_rows: int, d: int) -> DataFrame:
-    """Rows in ceil(n_rows * d * 8 / FIT_PARTITION_BYTES) partitions (at least one)."""
-    parts = max(1, math.ceil(n_rows * max(d, 1) * 8 / FIT_PARTITION_BYTES))
+def sized_for_fitting(rows: DataFrame, n_rows: int, d: int, min_parts: int = 1) -> DataFrame:
+    """Rows in ceil(n_rows * d * 8 / FIT_PARTITION_BYTES) partitions, at least ``min_parts``."""
+    parts = max(min_parts, 1, math.ceil(n_rows * max(d, 1) * 8 / FIT_PARTITION_BYTES))
     current = rows.rdd.getNumPartitions()
     if parts < current:
         return rows.coalesce(parts)
@@ -53,6 +53,9 @@ def sized_for_fitting(rows: DataFrame, n_rows: int, d: int) -> DataFrame:
     return rows
 
 
+FOREST_MIN_PARTITIONS = 64
+
+
 def _width(rows: DataFrame) -> int:
     first = rows.select(F.size("features").alias("d")).first()
     return int(first["d"]) if first else 0
@@ -184,8 +187,11 @@ def fit_random_forest(train: DataFrame, classes: list[str], n_trees: int = 200,
     """200 trees, sqrt(d) candidate features per split, class-balanced row weights."""
     k = len(classes)
     n = train.count()
+    # Tree statistics cost much per row, so rows spread over the cores (up to
+    # FOREST_MIN_PARTITIONS) even when their bytes would fit one partition.
+    floor = min(train.sparkSession.sparkContext.defaultParallelism, FOREST_MIN_PARTITIONS)
     data = sized_for_fitting(with_vectors(balanced_weights(train, k)).withColumn(
-        "class_idx", F.col("class_idx").cast("double")), n, _width(train)).persist()
+        "class_idx", F.col("class_idx").cast("double")), n, _width(train), min_parts=floor).persist()
     rf = RandomForestClassifier(featuresCol="fv", labelCol="class_idx", weightCol="w",
                                 numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=max_depth,
                                 maxBins=max_bins, seed=seed, subsamplingRate=1.0, bootstrap=True)
