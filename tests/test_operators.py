@@ -300,3 +300,30 @@ def test_network_early_stopping_law(spark):
     assert res.best_epoch == len(epochs) - 3
     losses = [h["val_loss"] for h in res.history]
     assert losses[res.best_epoch - 1] == min(losses)
+
+
+def test_approx_knn_recall(spark):
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(240, 4))
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(240)], "col_pos long, coords array<double>")
+    got = embed.approx_knn_graph(df, 5, block_rows=40).toPandas()
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    recalls = []
+    for i in range(240):
+        mine = got[got["col_pos"] == i]
+        assert len(mine) <= 5
+        np.testing.assert_allclose(mine["distance"], d[i, mine["neighbor"].to_numpy()], rtol=1e-9)
+        recalls.append(len(set(mine["neighbor"]) & set(np.argsort(d[i])[:5])) / 5)
+    assert np.mean(recalls) >= 0.9
+
+
+def test_sampled_silhouette_exact_when_all_sampled(spark):
+    rng = np.random.default_rng(17)
+    x = rng.normal(size=(30, 2))
+    labels = np.array(["a"] * 12 + ["b"] * 10 + ["c"] * 8)
+    rows = [("g", i, str(labels[i]), x[i].tolist()) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, pid long, cl string, vec array<double>")
+    est = cluster.sampled_silhouette(df, "g", "pid", "cl", "vec", sample=100).first()
+    assert est["n_sampled"] == 30
+    assert est["silhouette_estimate"] == pytest.approx(_brute_silhouette(x, labels))
