@@ -58,6 +58,9 @@ def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-6):
                 if x is None or y is None:
                     assert x is None and y is None, (a, b)
                     continue
+                if math.isnan(float(x)) or math.isnan(float(y)):
+                    assert math.isnan(float(x)) and math.isnan(float(y)), (a, b)
+                    continue
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (a, b)
             else:
                 assert _norm(x) == _norm(y), (a, b)

@@ -32,25 +32,27 @@ class SourceError(ValueError):
     """A source file lacks the structure a reader needs."""
 
 
-def read_matrix_header(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_matrix_header(spark: SparkSession, path: str, sep: str = "\t", base: int = 0) -> DataFrame:
     """Header of a matrix file: (col_pos, sample_col) for every sample column.
 
-    The first field names the feature column; sample positions start at 0.
+    The first field names the feature column; sample positions start at ``base``.
     A header with fewer than two fields is an error.  Only the first line
     is read (the first line of a single file is the start of its first split).
     """
     first = spark.read.text(path).limit(1)
     fields = first.select(F.posexplode(F.split("value", sep, -1)).alias("i", "sample_col"))
-    header = fields.where(F.col("i") >= 1).select((F.col("i") - 1).cast("long").alias("col_pos"), "sample_col")
+    header = fields.where(F.col("i") >= 1).select((F.col("i") - 1 + F.lit(base)).cast("long").alias("col_pos"),
+                                                  "sample_col")
     if header.isEmpty():
         raise SourceError(f"the header of {path} has fewer than two columns")
     return header.withColumn("delivered_at", F.lit(None).cast("timestamp"))
 
 
 def read_matrix_cells(spark: SparkSession, path: str, chosen: list[int] | None = None, sep: str = "\t",
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None, base: int = 0) -> DataFrame:
     """Long cells (gene_id, feature_pos, col_pos, value) of a matrix file.
 
+    Positions of feature lines and sample columns start at ``base``.
     ``chosen`` lists the sample positions to keep (all when None).  Values
     are parsed with ``try_cast``: NA tokens and unparsable text become NULL,
     'NaN' and infinities keep their float meaning.  ``feature_pos`` is the
@@ -61,22 +63,25 @@ def read_matrix_cells(spark: SparkSession, path: str, chosen: list[int] | None =
     header_id = lines.agg(F.min("line_id")).first()[0]
     body = lines.where(F.col("line_id") != F.lit(header_id))
     order = Window.orderBy("line_id")
-    positions = body.select("line_id").withColumn("feature_pos", (F.row_number().over(order) - 1).cast("int"))
+    positions = body.select("line_id").withColumn(
+        "feature_pos", (F.row_number().over(order) - 1 + F.lit(base)).cast("int"))
     parts = min_partitions or spark.sparkContext.defaultParallelism
     body = body.repartition(max(1, parts), "line_id")
     arr = F.split("value", sep, -1)
     if chosen is None:
         picked = F.slice(arr, 2, F.size(arr) - 1)
         with_pos = F.posexplode(picked).alias("col_pos", "tok")
+        shift = F.lit(base)
     else:
-        wanted = F.from_json(F.lit(json.dumps([int(c) for c in chosen])), "array<int>")
+        wanted = F.from_json(F.lit(json.dumps([int(c) - base for c in chosen])), "array<int>")
         pairs = F.transform(wanted, lambda c: F.struct(c.cast("long").alias("col_pos"),
                                                        F.get(arr, c + 1).alias("tok")))
         with_pos = F.inline(pairs)
+        shift = F.lit(base)
     exploded = body.select("line_id", F.get(arr, 0).alias("gene_id"), with_pos)
     tok = F.trim(F.col("tok"))
     value = F.when(tok.isin(NA_TOKENS) | tok.isNull(), F.lit(None)).otherwise(F.expr("try_cast(trim(tok) AS float)"))
-    cells = exploded.select("line_id", "gene_id", F.col("col_pos").cast("long").alias("col_pos"),
+    cells = exploded.select("line_id", "gene_id", (F.col("col_pos") + shift).cast("long").alias("col_pos"),
                             value.cast("float").alias("value"))
     return (cells.join(F.broadcast(positions), "line_id")
             .select("gene_id", "feature_pos", "col_pos", "value"))
