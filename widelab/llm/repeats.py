@@ -26,7 +26,7 @@ _GRAM = 20
 #: Texts are read in blocks of about so many bytes, and shards hold so many.
 _BLOCK, _SHARD = 1 << 21, 1 << 18
 #: Bytes of text per bucket; the bitmap has 2^28 bits (32 MB) at any corpus size.
-_BUCKET_BYTES, _BITS = 1 << 24, 28
+_BUCKET_BYTES, _BITS = 1 << 21, 28
 _LONGEST = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,6 +90,12 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Distinct values of a sorted array, and where each begins and ends."""
+    begins = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[begins], list(zip(begins.tolist(), [*begins[1:].tolist(), len(values)]))
+
+
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """64-bit hash of each piece's bytes; the anchor, hashed apart, guards it further."""
     sums = np.zeros(len(starts), dtype=np.uint64)
@@ -123,10 +129,9 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> np.nd
                 # 32 bits behind the bucket number tell anchors apart well enough: a clash only costs work.
                 bucket = (anchors >> np.uint64(64 - buckets_log2)).astype(np.int64)
                 rest = ((anchors << np.uint64(buckets_log2)) >> np.uint64(32)).astype("<u4")
-                cuts = np.searchsorted(bucket, np.arange((1 << buckets_log2) + 1))
-                used = np.flatnonzero(np.diff(cuts))
+                used, cuts = _runs(bucket)
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
-                    [rest[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary())], ["bucket", "anchors"])
+                    [rest[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "anchors"])
 
     def mark(table: pa.Table) -> pa.Table:
         rest, times = np.unique(np.frombuffer(b"".join(table["anchors"].to_pylist()), "<u4"), return_counts=True)
@@ -204,7 +209,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
     texts = documents.where(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(
         F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).cast("binary").alias("text"))
     total = documents.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
-    buckets_log2 = max(4, min(16, (total // _BUCKET_BYTES).bit_length()))
+    buckets_log2 = max(4, min(24, (total // _BUCKET_BYTES).bit_length()))
     bitmap = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length, buckets_log2))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,15 +227,13 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 later = doc[order] > holder[group]  # settled here, so a piece of any number of copies travels once a block
                 gone, kept = order[later], order[~later]
                 bucket = (anchor[kept] >> np.uint64(64 - buckets_log2)).astype(np.int64)
-                cuts = np.searchsorted(bucket, np.arange((1 << buckets_log2) + 1))
-                used = np.flatnonzero(np.diff(cuts))
+                used, cuts = _runs(bucket)
                 values = {"anchor": anchor, "doc": doc, "text_hash": text_hash, "place": place, "count": count}
                 out = [pa.array(used, pa.int32())]
                 for name, kind in _ENTRIES:
                     column = values[name][kept].astype(kind)
-                    out.append(pa.array([column[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()))
-                out.append(pa.array([_gather(data, first[kept[cuts[b]:cuts[b + 1]]], sizes[kept[cuts[b]:cuts[b + 1]]]).tobytes()
-                                     for b in used], pa.binary()))
+                    out.append(pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary()))
+                out.append(pa.array([_gather(data, first[kept[a:b]], sizes[kept[a:b]]).tobytes() for a, b in cuts], pa.binary()))
                 yield pa.RecordBatch.from_arrays(out, names)
                 if len(gone):
                     # Settled spans travel as pieces of no anchor's bucket, split evenly by document.
