@@ -128,21 +128,16 @@ def _block_knn(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
     rid = right["pid"].to_numpy()
     sq = (xl * xl).sum(1)[:, None] + (xr * xr).sum(1)[None, :] - 2.0 * xl @ xr.T
     sq[lid[:, None] == rid[None, :]] = np.inf
-    m = min(len(rid), k + 8)
-    cand = np.argpartition(sq, m - 1, axis=1)[:, :m] if m < len(rid) else np.tile(np.arange(len(rid)), (len(lid), 1))
-    pids, nbrs, dists = [], [], []
-    for r in range(len(lid)):
-        c = cand[r]
-        c = c[rid[c] != lid[r]]
-        d = np.sqrt(((xr[c] - xl[r]) ** 2).sum(1))
-        order = np.lexsort((rid[c], d))[:k]
-        pids.append(np.full(len(order), lid[r]))
-        nbrs.append(rid[c][order])
-        dists.append(d[order])
-    if not pids:
-        return _block_knn(left.iloc[:0], right.iloc[:0], k)
-    return pd.DataFrame({"pid": np.concatenate(pids), "neighbor": np.concatenate(nbrs),
-                         "distance": np.concatenate(dists)})
+    m = min(len(rid), k)
+    # Every point up to the k-th distance stays, with room for rounding, so ties are broken on exact distances.
+    slack = 1e-9 * ((xl * xl).sum(1) + (xr * xr).sum(1).max())
+    limit = np.partition(sq, m - 1, axis=1)[:, m - 1] + slack
+    i, j = np.nonzero((sq <= limit[:, None]) & np.isfinite(sq))
+    d = np.sqrt(((xr[j] - xl[i]) ** 2).sum(1))
+    order = np.lexsort((rid[j], d, i))
+    i, j, d = i[order], j[order], d[order]
+    nearest = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return pd.DataFrame({"pid": lid[i[nearest]], "neighbor": rid[j[nearest]], "distance": d[nearest]})
 
 
 def _merge_candidates(cands: DataFrame, k: int) -> DataFrame:

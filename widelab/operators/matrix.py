@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,9 +139,26 @@ def merge_duplicate_features(cells: DataFrame, names: DataFrame, with_counts: bo
 
 # --------------------------------------------------------------------------- dataset cache
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whatever store it is in."""
+    sc = spark.sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def _file_states(df: DataFrame) -> list[tuple[str, int, int]]:
+    states = []
+    for name in df.inputFiles():
+        # Spark gives file names as URLs.
+        at, store = _hadoop_path(df.sparkSession, unquote(name))
+        status = store.getFileStatus(at)
+        states.append((name, status.getLen(), status.getModificationTime()))
+    return states
+
+
 def dataset_key(sources: dict[str, DataFrame], params: dict) -> str:
-    """Digest of the source files and every cohort parameter."""
-    files = {name: sorted(df.inputFiles()) for name, df in sources.items()}
+    """Digest of the source files (name, size, time of change) and every cohort parameter."""
+    files = {name: sorted(map(str, _file_states(df))) for name, df in sources.items()}
     blob = json.dumps({"files": files, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
@@ -159,6 +178,22 @@ def cache_folder(spark: SparkSession, cache_dir: str | None) -> str:
 LABELLED_MATRIX_COLUMNS = ["col_pos", "sample_col", "label", "feature", "value"]
 
 
+def _add_absent_names(path: str, chosen: DataFrame, names: DataFrame) -> None:
+    """Append a NULL value for each feature name of which a stored column has no cell."""
+    spark = chosen.sparkSession
+    stored = spark.read.parquet(path)
+    features = [r["feature"] for r in names.select("feature").distinct().collect()]  # bounded by the feature rows
+    short = stored.groupBy("col_pos").count().where(F.col("count") < len(features)).select("col_pos").collect()  # cohort columns
+    if not short:
+        return
+    short_rows = chosen.where(F.col("col_pos").isin([r["col_pos"] for r in short]))
+    every = short_rows.withColumn("feature", F.explode(F.lit(features)))
+    absent = every.join(stored.select("col_pos", "feature"), ["col_pos", "feature"], "left_anti")
+    kind = stored.schema["value"].dataType
+    (absent.withColumn("value", F.lit(None).cast(kind)).select(*stored.columns)
+     .write.mode("append").parquet(path))
+
+
 def load_labelled_matrix(expression: DataFrame, matrix_columns: DataFrame, clinical: DataFrame,
                          cohorts: DataFrame | None = None, classes=None, top_n_classes: int | None = 20,
                          cap: int | None = 1000, primary_only: bool = True,
@@ -193,16 +228,17 @@ def load_labelled_matrix(expression: DataFrame, matrix_columns: DataFrame, clini
     merged = merge_duplicate_features(cells, usable_feature_names(expression))
     labelled = (sampling.join_small(merged, chosen, "col_pos", known_rows=bound)
                 .select(*LABELLED_MATRIX_COLUMNS))
-    labelled.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    # The copy gets its final name only when it is whole, so a failed load leaves nothing to be reused.
+    draft = f"{path}-{uuid.uuid4().hex[:12]}"
     try:
-        require_all_present(chosen, stored)
-    except MatrixError:
-        # Never leave a copy that a later run would take as complete.
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(path)
-        raise
+        labelled.write.parquet(draft)
+        require_all_present(chosen, spark.read.parquet(draft))
+        _add_absent_names(draft, chosen, usable_feature_names(expression))
     finally:
         chosen.unpersist()
+    (source, store), (target, _) = _hadoop_path(spark, draft), _hadoop_path(spark, path)
+    named = not store.exists(target) and store.rename(source, target)
+    stored = spark.read.parquet(path if named else draft)
     return stored.select(*LABELLED_MATRIX_COLUMNS)
 
 

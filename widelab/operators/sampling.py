@@ -173,32 +173,43 @@ def balanced_sample(df: DataFrame, limit: int | None = None, key: str = "col_pos
     return first.unionByName(top)
 
 
+def _lower_the_highest(heights: dict[str, int], units: int) -> dict[str, int]:
+    """How much each height loses when single units come off the highest, ties in label order.
+
+    All heights above some level fall to it; the units that remain come off the
+    first labels at that level.
+    """
+    low, high = 0, max(heights.values(), default=0)
+    while low < high:
+        level = (low + high) // 2
+        if sum(max(h - level, 0) for h in heights.values()) <= units:
+            high = level
+        else:
+            low = level + 1
+    cut = {label: max(h - low, 0) for label, h in heights.items()}
+    at_level = sorted(label for label, h in heights.items() if h >= low > 0)
+    for label in at_level[:units - sum(cut.values())]:
+        cut[label] += 1
+    return cut
+
+
 def proportional_quotas(counts: dict[str, int], limit: int) -> dict[str, int]:
-    """Class-proportional quotas with the greedy correction.
+    """Quotas near each class's share of ``limit``, at least one row and at most the whole class.
 
-    Start from ``floor(n_c * m / n)`` clamped to ``[1, n_c]``.  While the total
-    is below ``min(m, n)``, add one to the class with the most unused rows;
-    while above ``m``, take one from the largest quota above 1.  Ties go to the
-    label first in ascending order.
+    Rounding leaves a gap to ``min(limit, all rows)``.  Missing rows come from
+    the classes with the most unused ones, excess rows from the largest quotas
+    (which keep one row).
     """
     if limit is None or limit <= 0:
         raise ValueError("the sample size must be positive")
-    n = sum(counts.values())
-    q = {c: min(n_c, max(1, (n_c * limit) // n)) for c, n_c in counts.items()}
-    target = min(limit, n)
-    labels = sorted(counts)
-    while sum(q.values()) < target:
-        c = max(labels, key=lambda x: (counts[x] - q[x], -labels.index(x)))
-        if counts[c] - q[c] <= 0:
-            break
-        q[c] += 1
-    while sum(q.values()) > limit:
-        above = [x for x in labels if q[x] > 1]
-        if not above:
-            break
-        c = max(above, key=lambda x: (q[x], -labels.index(x)))
-        q[c] -= 1
-    return q
+    total = sum(counts.values())
+    shares = {label: min(size, max(1, size * limit // total)) for label, size in counts.items()}
+    gap = min(limit, total) - sum(shares.values())
+    if gap >= 0:
+        more = _lower_the_highest({label: counts[label] - share for label, share in shares.items()}, gap)
+        return {label: share + more[label] for label, share in shares.items()}
+    less = _lower_the_highest({label: share - 1 for label, share in shares.items()}, -gap)
+    return {label: share - less[label] for label, share in shares.items()}
 
 
 def proportional_sample(df: DataFrame, limit: int = 3000, key: str = "col_pos",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     import tempfile
 
     root = tempfile.mkdtemp(prefix="widelab-ckpt-")
@@ -78,12 +79,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> str:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` finished (its commit marker exists)."""
     try:

@@ -85,7 +85,10 @@ def matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "clinical")
+    table = read_table(spark, data_dir, "clinical")
+    # A declared column that the file lacks would read as NULL; without it, its use is an error.
+    there = set(spark.read.parquet(table_path(data_dir, "clinical")).columns)
+    return table.select([c for c in table.columns if c in there])
 
 
 def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
