@@ -1,55 +1,65 @@
 """Burrows-Wheeler transforms of string collections, merged without sorting suffixes again.
 
-Strings end in a sentinel (symbol 0; text bytes count from 1).  Merging starts
-from the shards' transforms one after the other and refines the interleaving:
-one stable pass by preceding symbol orders all suffixes by one more character.
-Each pass also splits the blocks of suffixes that agree so far, so after h
-passes the blocks are exactly the groups with a common prefix of h characters.
+Strings end in a sentinel (symbol 0; text bytes count from 1).  A transform holds,
+for each suffix in order, the few symbols before it.  Merging starts from the
+shards' transforms one after the other and refines the interleaving: one stable
+pass by preceding symbols orders all suffixes by that many more characters.  Each
+pass also splits the blocks of suffixes that agree so far, so at the end the
+blocks are exactly the groups with a common prefix of the depth asked for.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: Symbols that fit one 64-bit word, at nine bits each.
+_WORD = 7
 
-def shard_transform(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Transform and suffix array of one shard, in order of the suffixes' first ``depth`` symbols."""
-    padded = np.concatenate([symbols, np.zeros(depth + 3, dtype=symbols.dtype)]).astype(np.uint64)
-    word = (padded[:-3] << np.uint64(27)) | (padded[1:-2] << np.uint64(18)) | (padded[2:-1] << np.uint64(9)) | padded[3:]
-    keys = [word[at:at + len(symbols)] for at in range(0, depth, 4)]
-    # Nothing behind a sentinel counts; equal prefixes stay in text order.
-    for i in range(len(keys)):
-        ended = np.zeros(len(symbols), dtype=bool)
-        for back in range(4 * i):
-            ended |= padded[back:back + len(symbols)] == 0
-        if i and ended.any():
-            keys[i] = np.where(ended, 0, keys[i])
-        for place in range(3):
-            shift = np.uint64(27 - 9 * place)
-            cut = (keys[i] >> shift) & np.uint64(511) == 0
-            keys[i] = np.where(cut, (keys[i] >> shift) << shift, keys[i])
+
+def _words(symbols: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` symbols from each place on as one number, with zeros behind a sentinel."""
+    padded = np.concatenate([symbols, np.zeros(width, dtype=symbols.dtype)])
+    word, inside = np.zeros(len(symbols), dtype=np.uint64), np.ones(len(symbols), dtype=bool)
+    for at in range(width):
+        here = padded[at:at + len(symbols)]
+        inside &= here != 0
+        word = (word << np.uint64(9)) | (here * inside)
+    return word
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Stable sort order of numbers below 2^32, by halves, since short numbers sort in linear time."""
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    high = (numbers >> 16).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
+
+
+def shard_transform(symbols: np.ndarray, depth: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Transform (``width`` preceding symbols) and suffix array of one shard, in order of ``depth`` symbols or more."""
+    ends = np.flatnonzero(symbols == 0)
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(symbols))  # symbols before the sentinel
+    word = np.concatenate([_words(symbols, _WORD), np.zeros(depth, dtype=np.uint64)])
+    keys = [np.where(left >= at, word[at:at + len(symbols)], 0) for at in range(0, depth, _WORD)]
     suffixes = np.lexsort(keys[::-1])
-    return symbols[suffixes - 1], suffixes
+    return _words(symbols, width)[(suffixes - width) % len(symbols)], suffixes
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaving (which shard each merged suffix is from) and block numbers after ``depth`` passes."""
+def merge_transforms(transforms: list[np.ndarray], passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleaving (which shard each merged suffix is from) and block numbers after some passes."""
     shard = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(t) for t in transforms])
-    whole = np.concatenate(transforms)
-    ends = np.repeat(np.arange(len(transforms), dtype=np.int32), [int((t == 0).sum()) for t in transforms])
-    block = np.zeros(len(shard), dtype=np.int64)
-    for _ in range(depth):
-        by_shard = np.argsort(shard, kind="stable")
-        place = np.empty(len(shard), dtype=np.int64)
-        place[by_shard] = np.arange(len(shard))  # place in the concatenated transforms
+    distinct, whole = np.unique(np.concatenate(transforms), return_inverse=True)
+    whole = whole.astype(np.uint32)
+    ended = distinct & np.uint64(511) == 0
+    block, place = np.zeros(len(shard), dtype=np.int32), np.empty(len(shard), dtype=np.int32)
+    for _ in range(passes):
+        place[_stable_order(shard)] = np.arange(len(shard), dtype=np.int32)  # place in the concatenated transforms
         before = whole[place]
-        order = np.argsort(before, kind="stable")[len(ends):]
-        symbol, came = before[order], block[order]
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = (symbol[1:] != symbol[:-1]) | (came[1:] != came[:-1])
-        shard = np.concatenate([ends, shard[order]])
-        # Every sentinel is a block of its own: strings never match beyond their ends.
-        block = np.cumsum(np.concatenate([np.ones(len(ends), dtype=bool), new]))
+        order = _stable_order(before)
+        before, came = before[order], block[order]
+        # What holds a sentinel is a block of its own: strings never match beyond their ends.
+        new = ended[before]
+        new[1:] |= (before[1:] != before[:-1]) | (came[1:] != came[:-1])
+        shard, block = shard[order], np.cumsum(new, dtype=np.int32)
     return shard, block
 
 
@@ -64,8 +74,9 @@ def repeated_prefixes(symbols: np.ndarray, depth: int, shard_symbols: int) -> tu
     for end in ends:
         if end - cuts[-1] >= shard_symbols or end == len(symbols):
             cuts.append(int(end))
-    shards = [shard_transform(symbols[a:b], depth) for a, b in zip(cuts, cuts[1:])]
-    shard, block = merge_transforms([t for t, _ in shards], depth)
+    width = next(w for w in range(_WORD, 0, -1) if depth % w == 0)
+    shards = [shard_transform(symbols[a:b], depth, width) for a, b in zip(cuts, cuts[1:])]
+    shard, block = merge_transforms([t for t, _ in shards], depth // width)
     positions = np.empty(len(symbols), dtype=np.int64)
     for i, (_, suffixes) in enumerate(shards):
         positions[shard == i] = suffixes + cuts[i]

@@ -82,7 +82,9 @@ def _pieces(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
         parts = -(-count // _LONGEST)
         nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         first, count = np.repeat(first, parts) + nth * _LONGEST, np.minimum(np.repeat(count, parts) - nth * _LONGEST, _LONGEST)
-    return least[first], first, count
+    # Least hashes are small numbers; multiplied, they spread evenly over buckets and bitmap.
+    anchor = least[first] * _ODD
+    return anchor ^ (anchor >> np.uint64(32)), first, count
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
