@@ -119,6 +119,11 @@ def _first_holders(anchor: np.ndarray, piece: np.ndarray, doc: np.ndarray) -> tu
     return order, np.cumsum(new) - 1, doc[order][new]
 
 
+def _behind_bucket(anchor: np.ndarray, buckets_log2: int) -> np.ndarray:
+    """32 bits behind the bucket number tell its anchors apart well enough: a clash only costs work."""
+    return ((anchor << np.uint64(buckets_log2)) >> np.uint64(32)).astype("<u4")
+
+
 def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> np.ndarray:
     """Bitmap of the anchors that occur more than once in the corpus."""
     low_bits = _BITS - buckets_log2
@@ -128,9 +133,8 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> np.nd
             for data, _, _, starts in _blocks(batch, length):
                 anchors, times = np.unique(_pieces(data, starts, length)[0], return_counts=True)
                 anchors = np.repeat(anchors, np.minimum(times, 2))
-                # 32 bits behind the bucket number tell anchors apart well enough: a clash only costs work.
                 bucket = (anchors >> np.uint64(64 - buckets_log2)).astype(np.int64)
-                rest = ((anchors << np.uint64(buckets_log2)) >> np.uint64(32)).astype("<u4")
+                rest = _behind_bucket(anchors, buckets_log2)
                 used, cuts = _runs(bucket)
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
                     [rest[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "anchors"])
@@ -150,7 +154,7 @@ def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> np.nd
     return bitmap
 
 
-_ENTRIES = [("anchor", "<u8"), ("doc", "<i8"), ("text_hash", "<i8"), ("place", "<i8"), ("count", "<i4")]
+_ENTRIES = [("anchor", "<u4"), ("doc", "<i8"), ("text_hash", "<i8"), ("place", "<i8"), ("count", "u1")]
 _SPANS = "doc long, text_hash long, place long, size long"
 
 
@@ -230,7 +234,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 gone, kept = order[later], order[~later]
                 bucket = (anchor[kept] >> np.uint64(64 - buckets_log2)).astype(np.int64)
                 used, cuts = _runs(bucket)
-                values = {"anchor": anchor, "doc": doc, "text_hash": text_hash, "place": place, "count": count}
+                values = {"anchor": _behind_bucket(anchor, buckets_log2), "doc": doc, "text_hash": text_hash, "place": place, "count": count}
                 out = [pa.array(used, pa.int32())]
                 for name, kind in _ENTRIES:
                     column = values[name][kept].astype(kind)
@@ -262,7 +266,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Null texts count as empty.  A null key is no smaller and no greater than
     any other, so such texts stay whole, as do repeats within one key.
     """
-    spans = repeated_spans(documents, key, text, length).groupBy("doc", "text_hash").agg(
+    # Few spans of a document come from one task, so they are shuffled as they are and listed behind the shuffle.
+    spans = repeated_spans(documents, key, text, length).repartition("doc", "text_hash").groupBy("doc", "text_hash").agg(
         F.collect_list("place").alias("places"), F.collect_list("size").alias("sizes"))
     rows = documents.select(F.col(key), F.col(text).cast("binary").alias("body"), F.xxhash64(text).alias("_hash"))
     joined = rows.join(spans, (F.col(key) == F.col("doc")) & (F.col("_hash") == F.col("text_hash")), "left")
