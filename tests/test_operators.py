@@ -100,6 +100,9 @@ def test_feature_stats_match_pandas(spark):
     chosen = stats.dropna(subset=["pos"]).sort_values("pos")
     ranked = wide.apply(lambda c: c.fillna(c.median()).var(ddof=1)).drop("g3").sort_values(ascending=False)
     assert list(chosen.index) == list(ranked.index[:3])
+    strict = prep.fit_feature_stats(df, None, 12, max_missing=0.1).toPandas().set_index("feature")
+    assert strict.loc["g1", "median"] == pytest.approx(wide["g1"].median())  # also above the missing limit
+    assert pd.isna(strict.loc["g1", "variance"]) and pd.isna(strict.loc["g1", "pos"])
     for f in chosen.index:
         filled = wide[f].fillna(wide[f].median())
         assert chosen.loc[f, "mean"] == pytest.approx(filled.mean())
@@ -265,6 +268,22 @@ def test_network_training_lowers_loss(spark):
     assert max(h["val_accuracy"] for h in res.history) > 0.8
 
 
+def test_network_trains_in_every_shard_by_batches(spark):
+    n, d, k = 400, 4, 2
+    rows = [(i, i % 2, [float(i % 2), 1.0 - i % 2, 0.5, i / n]) for i in range(n)]
+    df = spark.createDataFrame(rows, "col_pos long, class_idx int, features array<double>")
+    fit, val = df.where("col_pos % 5 != 0"), df.where("col_pos % 5 = 0")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20")
+    try:
+        res = mlp.train_network(fit, val, k, d, np.ones(k), epochs=6, batch=32, shards=4)
+    finally:
+        spark.conf.set(key, before)
+    assert res.history[-1]["val_accuracy"] == 1.0
+    assert res.history[-1]["train_loss"] < res.history[0]["train_loss"]
+
+
 # --------------------------------------------------------------------------- layouts
 
 @pytest.mark.parametrize("method", ["tsne", "umap"])

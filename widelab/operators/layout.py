@@ -180,7 +180,7 @@ def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.
         kk = min(n - 1, k)
     ids = dense_ids(points.select("col_pos", "coords")).persist()
     knn = embed.knn_graph(points, kk, vec="coords")
-    edges = affinities(knn, ids, n, method, perp, kk).repartition(max(1, min(64, math.ceil(n / 2000))))
+    edges = affinities(knn, ids, n, method, perp, kk).repartition(max(1, math.ceil(n / 2000)))
     init_rows, _ = embed.pca(points.select("col_pos", F.col("coords").alias("features")), 2)
     init_df = init_rows.join(ids.select("col_pos", "idx"), "col_pos").select("idx", "coords").collect()
     init = np.zeros((n, 2))
@@ -194,7 +194,7 @@ def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.
         y = layout(edges, init, 1.0, 1.0, rounds, steps, lr0=1.0, neg=5,
                    early_rounds=max(1, rounds // 4), early_exaggeration=12.0, seed=seed)
     else:
-        total = iterations or (500 if n <= 10_000 else 200)
+        total = iterations or 500
         steps = 20
         rounds = max(1, total // steps)
         y = layout(edges, init, UMAP_A, UMAP_B, rounds, steps, lr0=1.0, neg=5, seed=seed)

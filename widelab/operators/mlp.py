@@ -17,6 +17,7 @@ a rerun gives the same history.
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +29,8 @@ from widelab.operators import sampling
 
 HIDDEN = 256
 LATENT = 64
+#: Tasks that train at once, at every size of the data; part of the result, like the seed.
+SHARDS = 4
 
 
 @dataclass
@@ -131,7 +134,7 @@ class TrainResult:
 
 
 def _adam_epoch(net_blob: bytes, state_blob: bytes, x: np.ndarray, y: np.ndarray, w_cls: np.ndarray,
-                batch: int, lr: float, dropout: float, seed: int, step0: int):
+                batch: int, lr: float, dropout: float, seed: tuple[int, int], step0: int):
     """Adam over one shard's mini-batches; returns new weights, moments, loss sum, rows."""
     net = Network.from_bytes(net_blob)
     z = np.load(io.BytesIO(state_blob))
@@ -205,29 +208,35 @@ _PASS_SCHEMA = ("role string, net binary, state binary, loss double, n long, ste
 
 def _epoch_pass(bnet, bstate, wc: np.ndarray, batch: int, lr: float, dropout: float, seed: int,
                 epoch: int, step: int):
-    """One epoch's work per group, as a one-argument pandas function.
+    """One epoch's work per group, as a function over the group's Arrow batches.
 
     'fit' groups run Adam from the broadcast weights over their shard;
     'val' groups score the same broadcast weights (the result of the
-    previous epoch) on their share of the validation rows.
+    previous epoch) on their share of the validation rows.  A task holds one
+    batch of rows at a time, whatever the size of its shard.
     """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["class_idx"].to_numpy().astype(np.int64)
-        sid = int(pdf["shard"].iloc[0])
-        if pdf["role"].iloc[0] == "val":
-            model = Network.from_bytes(bnet.value)
-            p = softmax(forward(model, x)[2])
-            w = wc[y]
-            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
-            return pd.DataFrame({"role": ["val"], "net": [None], "state": [None], "loss": [0.0], "n": [len(y)],
-                                 "steps": [0], "wl": [float((w * nll).sum())], "w": [float(w.sum())],
-                                 "ok": [int((p.argmax(1) == y).sum())]})
-        nb, sb, loss, n, steps = _adam_epoch(bnet.value, bstate.value, x, y, wc, batch, lr, dropout,
-                                             seed * 1_000_003 + epoch * 1009 + sid, step)
-        return pd.DataFrame({"role": ["fit"], "net": [nb], "state": [sb], "loss": [loss], "n": [n],
-                             "steps": [steps], "wl": [0.0], "w": [0.0], "ok": [0]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net, state = bnet.value, bstate.value
+        role, sums, steps = None, np.zeros(5), 0
+        for pdf in batches:
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            y = pdf["class_idx"].to_numpy().astype(np.int64)
+            role, sid = pdf["role"].iloc[0], int(pdf["shard"].iloc[0])
+            if role == "val":
+                p = softmax(forward(Network.from_bytes(net), x)[2])
+                w = wc[y]
+                nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
+                sums += [0.0, len(y), (w * nll).sum(), w.sum(), (p.argmax(1) == y).sum()]
+            else:
+                draw = (seed * 1_000_003 + epoch * 1009 + sid, steps)
+                net, state, loss, n, done = _adam_epoch(net, state, x, y, wc, batch, lr, dropout, draw, step + steps)
+                sums += [loss, n, 0.0, 0.0, 0.0]
+                steps += done
+        fit = role == "fit"
+        yield pd.DataFrame({"role": [role], "net": [net if fit else None], "state": [state if fit else None],
+                            "loss": [sums[0]], "n": [int(sums[1])], "steps": [steps], "wl": [sums[2]],
+                            "w": [sums[3]], "ok": [int(sums[4])]})
 
     return run
 
@@ -244,27 +253,23 @@ def _val_metrics(outs) -> tuple[float, float]:
 def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight: np.ndarray,
                   hidden: int = HIDDEN, latent: int = LATENT, dropout: float = 0.25, epochs: int = 120,
                   batch: int = 128, lr: float = 1e-3, patience: int = 15, min_delta: float = 1e-5,
-                  seed: int = sampling.DEFAULT_SEED, max_shard_rows: int = 50_000) -> TrainResult:
+                  seed: int = sampling.DEFAULT_SEED, shards: int = SHARDS) -> TrainResult:
     """Data-parallel training with per-epoch averaging and early stopping.
 
-    ``train`` and ``val`` have (col_pos, class_idx, features).  The number of
-    shards grows with the data so that no task holds more than
-    ``max_shard_rows`` rows (validation rows are sharded the same way); data
-    that fits one shard trains exactly like sequential Adam.  Each epoch is
+    ``train`` and ``val`` have (col_pos, class_idx, features).  Rows of both
+    are dealt to ``shards`` tasks, which read them in Arrow batches; each
+    takes its part of every ``batch``, so an epoch has as many steps as in
+    one task.  The driver holds one model state per shard.  Each epoch is
     one Spark job: the shards' Adam passes from the current weights, and the
     validation sums of those same weights (which closes the previous
     epoch's history row).  The last epoch's validation takes one more job.
     """
-    import math
-
-    spark = train.sparkSession
-    sc = spark.sparkContext
-    shards = max(1, math.ceil(train.count() / max_shard_rows))
-    val_shards = max(1, math.ceil(val.count() / max_shard_rows))
+    sc = train.sparkSession.sparkContext
+    share = max(1, batch // shards)
     net = init_network(d, k, seed, hidden, latent)
     state = _zero_state(net)
     fit_shard = F.pmod(sampling.draw_hash("col_pos", seed, "shard"), F.lit(shards)).cast("int")
-    val_shard = F.pmod(sampling.draw_hash("col_pos", seed, "val-shard"), F.lit(val_shards)).cast("int")
+    val_shard = F.pmod(sampling.draw_hash("col_pos", seed, "val-shard"), F.lit(shards)).cast("int")
     data = (train.select(F.lit("fit").alias("role"), fit_shard.alias("shard"), "class_idx", "features")
             .unionByName(val.select(F.lit("val").alias("role"), val_shard.alias("shard"), "class_idx", "features"))
             .persist())
@@ -276,7 +281,7 @@ def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight
     stopped = False
     for epoch in range(1, epochs + 1):
         bnet, bstate = sc.broadcast(net.to_bytes()), sc.broadcast(state)
-        run = _epoch_pass(bnet, bstate, wc, batch, lr, dropout, seed, epoch, step)
+        run = _epoch_pass(bnet, bstate, wc, share, lr, dropout, seed, epoch, step)
         job = data if pending is not None else data.where(F.col("role") == "fit")
         outs = job.groupBy("role", "shard").applyInPandas(run, _PASS_SCHEMA).collect()
         bnet.unpersist()

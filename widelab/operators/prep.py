@@ -63,17 +63,15 @@ def sample_table(labelled: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- statistics
 
-def exact_medians(cells: DataFrame, counts: DataFrame) -> DataFrame:
+def exact_medians(cells: DataFrame) -> DataFrame:
     """Exact median per feature (even count: mean of the middle two).
 
-    ``cells`` has (feature, v) with v present; ``counts`` lists the features
-    to keep.  Spark's exact ``median`` interpolates halfway between the two
-    middle values for an even count, which is that mean; the aggregate
-    combines partial value counts map-side, so a group holds at most one
-    feature's distinct values.
+    ``cells`` has (feature, v) with v present.  Spark's exact ``median``
+    interpolates halfway between the two middle values for an even count,
+    which is that mean; the aggregate combines partial value counts map-side,
+    so a group holds at most one feature's distinct values.
     """
-    keep = cells.join(F.broadcast(counts.select("feature")), "feature", "left_semi")
-    return keep.groupBy("feature").agg(F.median("v").alias("median"))
+    return cells.groupBy("feature").agg(F.median("v").alias("median"))
 
 
 def fit_feature_stats(labelled: DataFrame, train_samples: DataFrame | None, n_train: int,
@@ -111,7 +109,7 @@ def fit_feature_stats(labelled: DataFrame, train_samples: DataFrame | None, n_tr
     kept_missing = F.col("missing_fraction") <= F.lit(float(max_missing))
 
     present = cells.select("feature", tv.alias("v")).where(F.col("v").isNotNull())
-    medians = exact_medians(present, stats.where(kept_missing))
+    medians = exact_medians(present)
     stats = stats.join(F.broadcast(medians), "feature", "left")
 
     # Moments after filling the m gaps with the median (pairwise combination).

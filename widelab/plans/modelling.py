@@ -159,7 +159,10 @@ def score_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(part)
     out = out.select("model", "col_pos", "predicted", "probs")
     target = f"{_store(spark, p)}/new_sample_predictions"
-    out.write.mode("append").parquet(target)
+    added = out
+    if _exists(spark, target):  # a rerun adds only what the table lacks
+        added = out.join(spark.read.parquet(target).select("model", "col_pos"), ["model", "col_pos"], "left_anti")
+    added.write.mode("append").parquet(target)
     return out
 
 
