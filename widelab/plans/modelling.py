@@ -31,14 +31,6 @@ def _store(spark: SparkSession, p: prep.Prepared) -> str:
     return f"{wsession.store_root(spark).rstrip('/')}/widelab-models/{digest}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _train(p: prep.Prepared) -> DataFrame:
     return p.rows.where(F.col("split") == "train")
 
@@ -48,31 +40,34 @@ def _test(p: prep.Prepared) -> DataFrame:
 
 
 def fitted(spark: SparkSession, p: prep.Prepared, name: str):
-    """The named model fitted on the training rows; loaded when already stored."""
+    """The named model fitted on the training rows; loaded when already stored.
+
+    A model's ``data`` folder is written last, so its marker tells that the save ended.
+    """
     root = _store(spark, p)
     path = f"{root}/{name}"
     if name == "majority":
-        if _exists(spark, path):
+        if wsession.is_complete(spark, path):
             return int(spark.read.json(path).first()["class_idx"])
         idx = M.majority_class(_train(p))
         spark.createDataFrame([(idx,)], "class_idx int").write.mode("overwrite").json(path)
         return idx
     if name == "logreg_l2":
-        if _exists(spark, f"{path}/metadata"):
+        if wsession.is_complete(spark, f"{path}/data"):
             return LogisticRegressionModel.load(path)
         model = M.fit_logreg_l2(_train(p), p.classes)
         model.write().overwrite().save(path)
         return model
     if name == "logreg_l1":
         n = 1 if len(p.classes) == 2 else len(p.classes)
-        if all(_exists(spark, f"{path}/{i}/metadata") for i in range(n)):
+        if all(wsession.is_complete(spark, f"{path}/{i}/data") for i in range(n)):
             return [LogisticRegressionModel.load(f"{path}/{i}") for i in range(n)]
         models = M.fit_logreg_l1_ovr(_train(p), p.classes)
         for i, m in enumerate(models):
             m.write().overwrite().save(f"{path}/{i}")
         return models
     if name == "random_forest":
-        if _exists(spark, f"{path}/metadata"):
+        if wsession.is_complete(spark, f"{path}/data"):
             return RandomForestClassificationModel.load(path)
         model = M.fit_random_forest(_train(p), p.classes)
         model.write().overwrite().save(path)
@@ -160,7 +155,7 @@ def score_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.select("model", "col_pos", "predicted", "probs")
     target = f"{_store(spark, p)}/new_sample_predictions"
     added = out
-    if _exists(spark, target):  # a rerun adds only what the table lacks
+    if wsession.is_complete(spark, target):  # a rerun adds only what the table lacks
         added = out.join(spark.read.parquet(target).select("model", "col_pos"), ["model", "col_pos"], "left_anti")
     added.write.mode("append").parquet(target)
     return out
@@ -228,7 +223,7 @@ def trained_network(spark: SparkSession, data_dir: str, epochs: int = 120, batch
     """The network trained on the training rows, stored with its history."""
     p = prepared(spark, data_dir)
     root = f"{_store(spark, p)}/mlp"
-    if _exists(spark, f"{root}/history") and _exists(spark, f"{root}/weights"):
+    if wsession.is_complete(spark, f"{root}/history") and wsession.is_complete(spark, f"{root}/weights"):
         blob = bytes(spark.read.parquet(f"{root}/weights").first()["net"])
         hist = [r.asDict() for r in spark.read.parquet(f"{root}/history").orderBy("epoch").collect()]
         return p, mlp.Network.from_bytes(blob), hist
