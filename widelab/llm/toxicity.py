@@ -2,10 +2,11 @@
 
 For each class, the probability of a character after the four before it is its
 discounted share plus a backoff weight times a lower-order distribution that
-both classes share.  The shared part cancels in the ratio of the classes, so an
-expression too rare for either class says little, and a class model is two
-tables: the log-ratio of each seen 5-gram and that of each context's backoff
-weights.  A text's toxic and ordinary log-likelihoods are compared word by word.
+both classes share.  That distribution is counted over the whole corpus,
+labelled or not.  It cancels in the ratio of the classes where neither has seen
+a 5-gram, so an expression too rare for either class says little, and the model
+is two tables: the log-ratio of each 5-gram seen with a label and that of each
+context's backoff weights.  A text's toxic and ordinary log-likelihoods are compared word by word.
 Differences above a margin add up, normalised by the text's length, so that
 ordinary words do not drown a few insults, and a logistic curve fitted on
 documents that gave no counts turns the sum into a probability.
@@ -22,6 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from widelab.llm.store import stored
+
 ORDER = 5
 DISCOUNT = 0.75
 #: A word counts by how far its log-likelihood difference exceeds this.
@@ -29,6 +32,18 @@ MARGIN = 2.0
 ROWS_PER_CLASS = 6000
 _PAD = "\x02"
 _KEPT_WORDS = 600_000
+_KEPT_GRAMS = 1_000_000
+_TEXTS_AT_ONCE = 2000
+
+
+def _words(texts: pa.Array) -> pa.Array:
+    """The lower-cased words of each text; none for a null text."""
+    return pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+
+
+def _grams(word: str) -> Iterator[str]:
+    padded = f"{_PAD * (ORDER - 1)}{word}{_PAD}"
+    return (padded[i:i + ORDER] for i in range(len(padded) - ORDER + 1))
 
 
 class WordRatios:
@@ -44,10 +59,10 @@ class WordRatios:
     def _ratio(self, word: str) -> float:
         found = self._words.get(word)
         if found is None:
-            padded, found = f"{_PAD * (ORDER - 1)}{word}{_PAD}", 0.0
-            for i in range(len(padded) - ORDER + 1):
-                seen = self._grams.get(padded[i:i + ORDER])
-                found += self._contexts.get(padded[i:i + ORDER - 1], 0.0) if seen is None else seen
+            found = 0.0
+            for gram in _grams(word):
+                seen = self._grams.get(gram)
+                found += self._contexts.get(gram[:-1], 0.0) if seen is None else seen
             self._words[word] = found
         return found
 
@@ -55,7 +70,7 @@ class WordRatios:
         """Per text: the difference above the margin by words and by the root of the words; 0 for no words."""
         if len(self._words) > _KEPT_WORDS:
             self._words.clear()
-        lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+        lists = _words(texts)
         coded = lists.flatten().dictionary_encode()
         ratios = np.fromiter(map(self._ratio, coded.dictionary.to_pylist()), dtype=float, count=len(coded.dictionary))
         ratios = np.maximum(ratios - MARGIN, 0)
@@ -66,32 +81,64 @@ class WordRatios:
         return np.column_stack([difference / words, difference / np.sqrt(words)])
 
 
-def _gram_counts(rows: DataFrame) -> pd.DataFrame:
-    """How many toxic and ordinary texts of a bounded sample hold each n-gram."""
+def _corpus_endings(documents: DataFrame) -> DataFrame:
+    """Per (n-1)-gram ``ending`` of all texts, after how many different characters it occurs: ``continuations``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: set[str] = set()
+        grams: set[str] = set()
+        fresh: list[str] = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                for word in pc.unique(_words(batch.column(0).slice(at, _TEXTS_AT_ONCE)).flatten()).to_pylist():
+                    if word in words:
+                        continue
+                    words.add(word)
+                    for gram in _grams(word):
+                        if gram not in grams:
+                            grams.add(gram)
+                            fresh.append(gram)
+                        if len(grams) >= _KEPT_GRAMS:  # forgotten ones may come again; they are made distinct below
+                            yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.string())], ["gram"])
+                            grams, fresh = set(), []
+                    if len(words) >= _KEPT_WORDS:
+                        words = set()
+        yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.string())], ["gram"])
+
+    return (documents.select("text").mapInArrow(find, "gram string").distinct()
+            .groupBy(F.substring("gram", 2, ORDER - 1).alias("ending")).agg(F.count(F.lit(1)).alias("continuations")))
+
+
+def _gram_counts(rows: DataFrame, documents: DataFrame) -> pd.DataFrame:
+    """How many toxic and ordinary texts of the bounded sample ``rows`` hold each n-gram, and its ``shared`` probability.
+
+    That is the lower-order probability of its last character, from all ``documents``.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = {f"{_PAD * (ORDER - 1)}{word}{_PAD}" for word in (text or "").lower().split()}
-                found[int(toxic)].update({w[i:i + ORDER] for w in words for i in range(len(w) - ORDER + 1)})
+                words = pc.unique(_words(pa.array([text], pa.large_string())).flatten()).to_pylist()
+                found[int(toxic)].update({gram for word in words for gram in _grams(word)})
         for toxic, grams in enumerate(found):
             yield pd.DataFrame({"gram": pd.Series(list(grams), dtype=object), "toxic": toxic,
                                 "n": pd.Series(list(grams.values()), dtype="int64")})
 
-    counts = rows.select("text", "toxic").mapInPandas(count, "gram string, toxic int, n long")
     of_class = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
-    return counts.groupBy("gram").agg(of_class(1).alias("toxic"), of_class(0).alias("ordinary")).toPandas()
+    counts = (rows.select("text", "toxic").mapInPandas(count, "gram string, toxic int, n long")
+              .groupBy("gram").agg(of_class(1).alias("toxic"), of_class(0).alias("ordinary"))
+              .withColumn("ending", F.substring("gram", 2, ORDER - 1)))
+    endings = stored(_corpus_endings(documents), "corpus-endings")
+    context = F.substring("ending", 1, ORDER - 2).alias("context")
+    followed = endings.groupBy(context).agg(F.sum("continuations").alias("followed"))
+    return (counts.join(endings.select("*", context), "ending").join(followed, "context")
+            .select("gram", "toxic", "ordinary", (F.col("continuations") / F.col("followed")).alias("shared")).toPandas())
 
 
 def _ratios(counts: pd.DataFrame) -> WordRatios:
-    """The two tables, from Kneser-Ney estimates of both classes over a shared lower order."""
-    context, ending = counts["gram"].str[:-1], counts["gram"].str[1:]
-    # Shared lower order: in how many contexts (one character longer) a shorter n-gram was seen, in either class.
-    continuations = ending.map(ending.value_counts())
-    lower = pd.DataFrame({"ending": ending, "n": continuations}).drop_duplicates("ending")
-    followed = lower.groupby(lower["ending"].str[:-1])["n"].sum()
-    shared = continuations / ending.str[:-1].map(followed)
+    """The two tables, from Kneser-Ney estimates of both classes over the shared lower order."""
+    context, shared = counts["gram"].str[:-1], counts["shared"]
     logs, weights = {}, {}
     for name in ("toxic", "ordinary"):
         total = counts[name].groupby(context).sum()
@@ -124,7 +171,8 @@ class ToxicityModel:
 def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
     """Learn from about ``rows_per_class`` labelled documents of each class (all, if there are fewer).
 
-    A quarter of them fits the logistic curve, the others give the counts.
+    A quarter of them fits the logistic curve, the others give the counts of
+    the classes; the shared backoff counts come from every document.
     Several labels of one document count as toxic if any is.  Without labels
     of both classes every text scores 0.
     """
@@ -137,7 +185,7 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
     share = F.when(F.col("toxic") == 1, min(1.0, rows_per_class / sizes[1])).otherwise(min(1.0, rows_per_class / sizes[0]))
     chosen = known.where(draw < share).withColumn("fits_curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most about 2 x rows_per_class ids
-    ratios = _ratios(_gram_counts(rows.where(~F.col("fits_curve"))))
+    ratios = _ratios(_gram_counts(rows.where(~F.col("fits_curve")), documents))
     model = spark.sparkContext.broadcast(ratios)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +205,7 @@ def score_column(text: Column, spark, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        parts = [shared.value.score(pa.array(texts[at:at + 2000], pa.large_string())) for at in range(0, len(texts), 2000)]
+        parts = [shared.value.score(pa.array(texts[at:at + _TEXTS_AT_ONCE], pa.large_string())) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
     return scored(text)
