@@ -42,6 +42,12 @@ def _table_signs(vectors: np.ndarray, table: int, bits: int) -> np.ndarray:
     return ((vectors @ planes) > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(vectors), np.int64)
 
 
+def binary_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed signs of the rotated unit vectors, and each vector's inner product with its own code."""
+    rotated = vectors @ _rotation(vectors.shape[1])
+    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / np.sqrt(vectors.shape[1])
+
+
 def tables_for(bits: int, threshold: float = THRESHOLD) -> int:
     """How many tables of so many sign bits keep the chance of a missed pair under ``MISS``."""
     same = (1 - acos(threshold) / pi) ** bits
@@ -56,8 +62,9 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     one_tile = bool(rows["tile_a"].iloc[0] == rows["tile_b"].iloc[0])
     size = vectors.shape[1]
     rotated = vectors @ _rotation(size)
-    codes = np.where(rotated > 0, 1.0, -1.0) / np.sqrt(size)
-    factors = (codes * rotated).sum(axis=1)
+    packed = np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(rows), -1)
+    codes = (2.0 * np.unpackbits(packed, axis=1, count=size) - 1) / np.sqrt(size)
+    factors = rows["factor"].to_numpy()
     errors = WIDTH * np.sqrt(np.maximum(1 - factors**2, 0) / max(size - 1, 1)) / factors
     counts, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
     links = []
@@ -109,17 +116,22 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
     sizes = distinct.groupBy("label", "size").agg(F.count(F.lit(1)).alias("n"))
     bits = F.greatest(F.ceil(F.log2(F.col("n") / F.lit(TILE))), F.lit(0)).cast("int")
 
-    @F.pandas_udf("array<long>")
-    def bucket_numbers(vectors: pd.Series, bits: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), dtype=object)
+    @F.pandas_udf("code binary, factor double, buckets array<long>")
+    def index_entries(vectors: pd.Series, bits: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"code": None, "factor": 0.0, "buckets": None}, index=vectors.index).astype({"code": object, "buckets": object})
         shape = pd.DataFrame({"size": vectors.map(len), "bits": bits})
         for (_, k), at in shape.groupby(["size", "bits"]).groups.items():
             block = np.stack(vectors[at].to_numpy())
-            out[at] = list(np.column_stack([_table_signs(block, t, int(k)) for t in range(tables_for(int(k), threshold))]))
+            codes, factors = binary_codes(block)
+            buckets = np.column_stack([_table_signs(block, t, int(k)) for t in range(tables_for(int(k), threshold))])
+            out.loc[at, "code"] = pd.Series([c.tobytes() for c in codes], index=at)
+            out.loc[at, "factor"] = factors
+            out.loc[at, "buckets"] = pd.Series(list(buckets), index=at)
         return out
 
-    indexed = (distinct.join(sizes, ["label", "size"]).withColumn("buckets", bucket_numbers("vector", bits))
-               .select("label", "size", "node", "copies", "vector", "buckets", F.posexplode("buckets").alias("table", "bucket")))
+    indexed = (distinct.join(sizes, ["label", "size"]).withColumn("entry", index_entries("vector", bits))
+               .select("label", "size", "node", "copies", "vector", "entry.*")
+               .select("*", F.posexplode("buckets").alias("table", "bucket")))
     indexed = stored(indexed, "vector-index")
     place = ["label", "size", "table", "bucket"]
     tiles = indexed.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
