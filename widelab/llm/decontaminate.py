@@ -47,8 +47,11 @@ def _word_filter(windows: DataFrame) -> tuple[bytes, int]:
     while size < high and size < 64 * windows.select("rare").distinct().count():
         size *= 2
     marks = bytearray(size)
-    for row in windows.select(F.pmod(F.xxhash64("rare"), F.lit(size)).alias("slot")).distinct().collect():
-        marks[row["slot"]] = 1
+    slot = F.pmod(F.xxhash64("rare"), F.lit(size)).cast("int")
+    blocks = windows.groupBy(F.shiftright(slot, 12).alias("block")).agg(F.collect_set(slot.bitwiseAND(4095)).alias("marked"))
+    for row in blocks.toLocalIterator():  # at most 2,048 blocks
+        for at in row["marked"]:
+            marks[(row["block"] << 12) + at] = 1
     return bytes(marks), size
 
 
