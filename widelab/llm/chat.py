@@ -34,6 +34,25 @@ def unescape_control(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """As ``escape_control``; ``|>``, which would end the role, gets a backslash too."""
+    return F.regexp_replace(escape_control(role), r"\|(\\*)>", r"|\\$1>")
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape_control(F.regexp_replace(role, r"\|\\(\\*)>", r"|$1>"))
+
+
+def _visit(parts: Column) -> Column:
+    """Parts as one text.  Neighbouring texts are escaped as one, as together they may spell a control string."""
+    step = lambda state, p: F.when(_is_attachment(p), F.struct(
+        F.concat(state["done"], escape_control(state["open"]), F.lit("<|"), p["type"], F.lit("|>")).alias("done"),
+        F.lit("").alias("open"))).otherwise(F.struct(
+            state["done"].alias("done"), F.concat(state["open"], F.coalesce(p["text"], F.lit(""))).alias("open")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, step, lambda state: F.concat(state["done"], escape_control(state["open"])))
+
+
 def _expanded_tokens(part: Column) -> Column:
     patches = lambda side: F.ceil(F.coalesce(part[side], F.lit(0)) / F.lit(IMAGE_PATCH))
     return (F.when(part["type"] == "image", patches("width") * patches("height"))
@@ -63,18 +82,15 @@ def format_conversations(messages: DataFrame, conversation: str = "conv_id", tur
     of the input are ignored.
     """
     content = F.coalesce(F.col(parts), F.array().cast(f"array<struct<{PART.replace(' ', ':').replace(',:', ',')}>>"))
-    body = F.array_join(F.transform(content, lambda p: F.when(
-        _is_attachment(p), F.concat(F.lit("<|"), p["type"], F.lit("|>"))).otherwise(
-        escape_control(F.coalesce(p["text"], F.lit(""))))), "")
     files = F.transform(F.filter(content, _is_attachment), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), _expanded_tokens(p).alias("tokens")))
     rows = messages.select(F.col(conversation), F.struct(
-        F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), body.alias("body"),
+        F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"), _visit(content).alias("body"),
         files.alias("files")).alias("message"))
     ordered = rows.groupBy(conversation).agg(F.array_sort(F.collect_list("message")).alias("messages"))
     segment = lambda text, in_loss: F.struct(text.alias("text"), in_loss.alias("in_loss"))
     turns = F.flatten(F.transform("messages", lambda m: F.array(
-        segment(F.concat(F.lit("<|"), escape_control(m["role"]), F.lit("|>")), F.lit(False)),
+        segment(F.concat(F.lit("<|"), escape_role(m["role"]), F.lit("|>")), F.lit(False)),
         segment(m["body"], m["role"] == TRAINED_ROLE),
         segment(F.lit("<|end|>"), F.lit(False)))))
     edge = lambda text: F.array(segment(F.lit(text), F.lit(False)))
@@ -96,7 +112,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """
     turns = F.split(F.regexp_replace("formatted", r"^<s>|</s>$", ""), r"<\|end\|>", -1)
     read = F.transform(F.slice(turns, 1, F.size(turns) - 1), lambda t: F.concat(
-        unescape_control(F.regexp_extract(t, r"(?s)^<\|(.*?)\|>", 1)), F.lit("\n"),
+        unescape_role(F.regexp_extract(t, r"(?s)^<\|(.*?)\|>", 1)), F.lit("\n"),
         unescape_control(F.regexp_replace(t, r"(?s)^<\|.*?\|>", "")), F.lit("\n")))
     loss = F.array_join(F.transform(F.filter("segments", lambda s: s["in_loss"]), lambda s: unescape_control(s["text"])), "")
     out = formatted.withColumn("formatted", formatted_text()).withColumn("loss", loss).withColumn("read", read)
