@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import math
-from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
@@ -69,14 +68,6 @@ def balanced_weights(train: DataFrame, k: int) -> DataFrame:
     return train.join(F.broadcast(w), "class_idx")
 
 
-@dataclass
-class FittedModels:
-    """Fitted models by name, with what scoring needs."""
-
-    classes: list[str]
-    models: dict = field(default_factory=dict)
-
-
 # --------------------------------------------------------------------------- baseline
 
 def majority_class(train: DataFrame) -> int:

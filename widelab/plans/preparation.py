@@ -24,14 +24,6 @@ from widelab.sources import tables
 NEW_DELIVERY_SINCE = "2026-01-01"
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-        return True
-    except Exception:
-        return False
-
-
 def prepared(spark: SparkSession, data_dir: str, top_n: int | None = 2000, test_size: float = 0.2,
              max_missing: float = 0.2, min_variance: float = 0.0) -> prep.Prepared:
     """Prepared rows for a data folder, fitted once per parameter set and stored."""
@@ -40,7 +32,7 @@ def prepared(spark: SparkSession, data_dir: str, top_n: int | None = 2000, test_
                       "miss": max_missing, "var": min_variance, "seed": sampling.DEFAULT_SEED}, sort_keys=True)
     digest = hashlib.sha256(key.encode()).hexdigest()[:24]
     root = f"{wsession.store_root(spark).rstrip('/')}/widelab-prepared/{digest}"
-    if _stored(spark, f"{root}/rows") and _stored(spark, f"{root}/feature_stats"):
+    if wsession.is_complete(spark, f"{root}/rows") and wsession.is_complete(spark, f"{root}/feature_stats"):
         rows = spark.read.parquet(f"{root}/rows")
         stats = spark.read.parquet(f"{root}/feature_stats")
         classes = prep.class_list(labelled)
