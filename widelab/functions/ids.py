@@ -88,9 +88,3 @@ def nullify_nonfinite(c) -> Column:
     """NaN, +inf and -inf become NULL."""
     v = _col(c).cast("double")
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
-def is_missing(c) -> Column:
-    """True for NULL, NaN or an infinity (the preparation chain's rule)."""
-    v = _col(c).cast("double")
-    return v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))

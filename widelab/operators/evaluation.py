@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PREDICTION_KEY = ["model", "sample_col", "label", "predicted", "probs"]
 METRIC_COLUMNS = ["accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1",
                   "weighted_precision", "weighted_recall", "weighted_f1"]
 LEADERBOARD_COLUMNS = ["model"] + METRIC_COLUMNS + ["roc_auc_ovr_macro"]

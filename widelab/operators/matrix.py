@@ -96,12 +96,6 @@ def usable_feature_names(expression: DataFrame) -> DataFrame:
     return names.where(ids.usable_feature("feature"))
 
 
-def name_cells(cells: DataFrame, names: DataFrame) -> DataFrame:
-    """Attach the cleaned name to each cell; cells of unusable names drop out."""
-    return cells.join(F.broadcast(names.select("feature_pos", "gene_id", "feature")),
-                      ["feature_pos", "gene_id"])
-
-
 def feature_ids(names: DataFrame) -> DataFrame:
     """Feature rows with an integer id per cleaned name (bounded table)."""
     order = Window.orderBy("feature")
