@@ -8,6 +8,10 @@ repeat; a bitmap of fixed size tells which occur again.  Within a bucket, equal
 pieces are settled by their first document.  What is left goes to shards whose
 transforms are merged, and the blocks of suffixes that agree in 50 bytes give the
 repeats (see ``bwt``).
+
+An anchor in a common phrase would gather a different piece from every document
+that has the phrase.  The strings of such crowded anchors are dealt out one by
+one, by their whole content, so that only equal strings meet.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ _BLOCK, _SHARD = 1 << 21, 1 << 18
 #: Bytes of text per bucket; the bitmap has 2^28 bits (32 MB) at any corpus size.
 _BUCKET_BYTES, _BITS = 1 << 21, 28
 _LONGEST = 64
+#: Anchors with more pieces are crowded: their strings are dealt out singly, from so many pieces at a time.
+_CROWDED, _AT_ONCE = 1 << 14, 1 << 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,34 +130,43 @@ def _behind_bucket(anchor: np.ndarray, buckets_log2: int) -> np.ndarray:
     return ((anchor << np.uint64(buckets_log2)) >> np.uint64(32)).astype("<u4")
 
 
-def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> np.ndarray:
-    """Bitmap of the anchors that occur more than once in the corpus."""
+def _repeated_anchors(texts: DataFrame, length: int, buckets_log2: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmap of the anchors that occur more than once in the corpus, and the leading bits of the crowded ones."""
     low_bits = _BITS - buckets_log2
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, _, _, starts in _blocks(batch, length):
                 anchors, times = np.unique(_pieces(data, starts, length)[0], return_counts=True)
+                often = times > 2  # these few travel with their further times
+                more = np.stack([_behind_bucket(anchors[often], buckets_log2), (times[often] - 2).astype("<u4")], axis=1)
+                more_bucket = (anchors[often] >> np.uint64(64 - buckets_log2)).astype(np.int64)
                 anchors = np.repeat(anchors, np.minimum(times, 2))
                 bucket = (anchors >> np.uint64(64 - buckets_log2)).astype(np.int64)
                 rest = _behind_bucket(anchors, buckets_log2)
                 used, cuts = _runs(bucket)
-                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
-                    [rest[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "anchors"])
+                more_cuts = zip(np.searchsorted(more_bucket, used), np.searchsorted(more_bucket, used, side="right"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used, pa.int32()), pa.array([rest[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    pa.array([more[a:b].tobytes() for a, b in more_cuts], pa.binary())], ["bucket", "anchors", "more"])
 
     def mark(table: pa.Table) -> pa.Table:
         rest, times = np.unique(np.frombuffer(b"".join(table["anchors"].to_pylist()), "<u4"), return_counts=True)
         bits = np.zeros(1 << low_bits, dtype=bool)
         bits[rest[times > 1] >> (32 - low_bits)] = True
-        return pa.table({"bucket": table["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    slices = (texts.mapInArrow(collect, "bucket int, anchors binary").groupBy("bucket")
-              .applyInArrow(mark, "bucket int, bits binary").collect())  # 2^28 bits in all
-    bitmap = np.zeros(1 << (_BITS - 3), dtype=np.uint8)
+        more = np.frombuffer(b"".join(table["more"].to_pylist()), "<u4").reshape(-1, 2)
+        np.add.at(times, np.searchsorted(rest, more[:, 0]), more[:, 1].astype(times.dtype))
+        return pa.table({"bucket": table["bucket"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
+                         "crowded": pa.array([rest[times > _CROWDED].tobytes()], pa.binary())})
+
+    slices = (texts.mapInArrow(collect, "bucket int, anchors binary, more binary").groupBy("bucket")
+              .applyInArrow(mark, "bucket int, bits binary, crowded binary").collect())  # 2^28 bits in all
+    bitmap, crowded = np.zeros(1 << (_BITS - 3), dtype=np.uint8), [np.zeros(0, dtype=np.uint64)]
     for row in slices:
         size = 1 << (low_bits - 3)
         bitmap[row["bucket"] * size:(row["bucket"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+        crowded.append(np.frombuffer(row["crowded"], "<u4") + np.uint64(row["bucket"] << 32))
+    return bitmap, np.concatenate(crowded)
 
 
 _ENTRIES = [("anchor", "<u4"), ("doc", "<i8"), ("text_hash", "<i8"), ("place", "<i8"), ("count", "u1")]
@@ -163,6 +178,42 @@ def _spans(doc, text_hash, place, size) -> pa.Table:
                      "place": pa.array(place, pa.int64()), "size": pa.array(size, pa.int64())})
 
 
+def _in_a_row(doc: np.ndarray, text_hash: np.ndarray, place: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same spans, with those that touch or overlap made one."""
+    by = np.lexsort((place, text_hash, doc))
+    doc, text_hash, place, end = doc[by], text_hash[by], place[by], place[by] + size[by]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (np.diff(doc) != 0) | (np.diff(text_hash) != 0) | (place[1:] > end[:-1])
+    last = np.append(np.flatnonzero(new)[1:] - 1, len(doc) - 1) if len(doc) else np.zeros(0, dtype=np.int64)
+    return doc[new], text_hash[new], place[new], end[last] - place[new]
+
+
+def _later_strings(strings: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each string, the entries that a smaller document holds too, and the others."""
+    number = np.unique(strings, return_inverse=True)[1]
+    order, group, holder = _first_holders(number, np.zeros(len(number), dtype=np.int8), doc)
+    later = doc[order] > holder[group]
+    return number, order[later], order[~later]
+
+
+def _single_strings(data: np.ndarray, first: np.ndarray, count: np.ndarray, doc: np.ndarray, text_hash: np.ndarray,
+                    place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of some pieces with their spans, each string once for a text, and the spans settled among them.
+
+    A string that its text holds several times gets a negative size: its span
+    stands for all its places in the text.
+    """
+    piece, offset = np.repeat(np.arange(len(first)), count), _gather(np.arange(_LONGEST), np.zeros_like(count), count)
+    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[first[piece] + offset])
+    strings = strings.view(f"S{length}").ravel()
+    spans = np.stack([doc[piece], text_hash[piece], place[piece] + offset, np.full(len(piece), length)])
+    number, gone, left = _later_strings(strings, spans[0])
+    order, group, _ = _first_holders(number[left], spans[1, left], spans[2, left])
+    lead = left[order[np.flatnonzero(np.diff(group, prepend=-1))]]
+    spans[3, lead[np.bincount(group) > 1]] = -length
+    return strings[lead], spans[:, lead], np.stack(_in_a_row(*spans[:, gone]))
+
+
 def _settle(table: pa.Table, length: int) -> pa.Table:
     """Spans to remove, from all pieces of one bucket."""
     columns = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in _ENTRIES}
@@ -200,31 +251,37 @@ def _settle(table: pa.Table, length: int) -> pa.Table:
         entries = order[same[_gather(np.arange(len(same)), first, times)]]
         out.append((entries, np.repeat(hit_offset, times), np.full(len(entries), length)))
     entry, offset, size = (np.concatenate(x) for x in zip(*out))
-    place = columns["place"][entry] + offset
-    by = np.lexsort((place, columns["text_hash"][entry], doc[entry]))
-    entry, place, end = entry[by], place[by], place[by] + size[by]
-    # Strings in a row become one span.
-    new = np.ones(len(entry), dtype=bool)
-    new[1:] = (np.diff(doc[entry]) != 0) | (np.diff(columns["text_hash"][entry]) != 0) | (place[1:] > end[:-1])
-    last = np.append(np.flatnonzero(new)[1:] - 1, len(entry) - 1) if len(entry) else np.zeros(0, dtype=np.int64)
-    return _spans(doc[entry[new]], columns["text_hash"][entry[new]], place[new], end[last] - place[new])
+    return _spans(*_in_a_row(doc[entry], columns["text_hash"][entry], columns["place"][entry] + offset, size))
 
 
 def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
-    """Spans (doc, text_hash, place, size), maybe overlapping, of strings that a smaller key's text holds too."""
+    """Spans (doc, text_hash, place, size), maybe overlapping, of strings that a smaller key's text holds too.
+
+    A negative size stands for every place in the text of the string of that size.
+    """
     texts = documents.where(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(
         F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).cast("binary").alias("text"))
     total = documents.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     buckets_log2 = max(4, min(24, (total // _BUCKET_BYTES).bit_length()))
-    bitmap = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length, buckets_log2))
+    anchors = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, length, buckets_log2))
+
+    def spread(bucket: np.ndarray, spans: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
+        """Spans, with their strings if they have any, as pieces of no anchor's bucket."""
+        by = np.argsort(bucket, kind="stable")
+        used, cuts = _runs(bucket[by])
+        packed = pa.array([spans[:, by[a:b]].astype("<i8").tobytes() for a, b in cuts], pa.binary())
+        empty = pa.array([b""] * len(cuts), pa.binary())
+        held = pa.array([strings[by[a:b]].tobytes() for a, b in cuts], pa.binary()) if len(strings) else empty
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), packed, *[empty] * 4, held], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, crowded = anchors.value
         for batch in batches:
             docs, hashes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for data, rows, places, starts in _blocks(batch, length):
                 anchor, first, count = _pieces(data, starts, length)
                 slot = anchor >> np.uint64(64 - _BITS)
-                again = (bitmap.value[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                again = (bitmap[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
                 anchor, first, count = anchor[again], first[again], count[again]
                 part = np.searchsorted(starts, first, side="right") - 1
                 doc, text_hash, place = docs[rows[part]], hashes[rows[part]], places[part] + first - starts[part]
@@ -232,6 +289,9 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 order, group, holder = _first_holders(anchor, _piece_hashes(data, first, sizes), doc)
                 later = doc[order] > holder[group]  # settled here, so a piece of any number of copies travels once a block
                 gone, kept = order[later], order[~later]
+                settled = [np.stack([doc[gone], text_hash[gone], place[gone], sizes[gone]])]
+                single = np.isin(anchor[kept] >> np.uint64(32 - buckets_log2), crowded)
+                crowd, kept = kept[single], kept[~single]
                 bucket = (anchor[kept] >> np.uint64(64 - buckets_log2)).astype(np.int64)
                 used, cuts = _runs(bucket)
                 values = {"anchor": _behind_bucket(anchor, buckets_log2), "doc": doc, "text_hash": text_hash, "place": place, "count": count}
@@ -241,25 +301,46 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     out.append(pa.array([column[a:b].tobytes() for a, b in cuts], pa.binary()))
                 out.append(pa.array([_gather(data, first[kept[a:b]], sizes[kept[a:b]]).tobytes() for a, b in cuts], pa.binary()))
                 yield pa.RecordBatch.from_arrays(out, names)
-                if len(gone):
-                    # Settled spans travel as pieces of no anchor's bucket, split evenly by document.
-                    spans = _spans(doc[gone], text_hash[gone], place[gone], sizes[gone])
-                    packed = pa.array([b"".join(spans[c].to_numpy().astype("<i8").tobytes() for c in spans.column_names)], pa.binary())
-                    empty = pa.array([b""], pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array([-1 - int(gone[0]) % 64], pa.int32()), packed] + [empty] * 5, names)
-
+                for at in range(0, len(crowd), _AT_ONCE):
+                    some = crowd[at:at + _AT_ONCE]
+                    strings, spans, found = _single_strings(data, first[some], count[some], doc[some], text_hash[some], place[some], length)
+                    settled.append(found)
+                    texts_of = np.frombuffer(strings.tobytes(), np.uint8)
+                    hashes_of = _piece_hashes(texts_of, np.arange(len(strings)) * length, np.full(len(strings), length)) * _ODD
+                    yield spread((hashes_of >> np.uint64(64 - buckets_log2)).astype(np.int64) + groups, spans, strings)
+                spans = np.concatenate(settled, axis=1)
+                if spans.size:  # a block's settled spans stay together
+                    yield spread(np.full(spans.shape[1], 2 * groups + int(spans[1, 0]) % groups), spans, np.zeros(0, dtype="S1"))
+
+    groups = 1 << buckets_log2  # of pieces by anchor, then of single strings, then of settled spans
     names = ["bucket", *[name for name, _ in _ENTRIES], "bytes"]
     schema = "bucket int, " + ", ".join(f"{name} binary" for name in names[1:])
 
     def settle(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() >= 0:
+        bucket = table["bucket"][0].as_py()
+        if bucket < groups:
             return _settle(table, length)
-        parts = [np.frombuffer(x, "<i8").reshape(4, -1) for x in table["anchor"].to_pylist()]
-        return _spans(*np.concatenate(parts, axis=1))
+        spans = np.concatenate([np.frombuffer(x, "<i8").reshape(4, -1) for x in table["anchor"].to_pylist()], axis=1)
+        if bucket < 2 * groups:
+            strings = np.frombuffer(b"".join(table["bytes"].to_pylist()), f"S{length}")
+            spans = spans[:, _later_strings(strings, spans[0])[1]]
+        return _spans(*spans)
 
     return texts.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
+def _all_places(body: bytes, place: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans with those of negative size replaced by one for every place of their string."""
+    places, sizes = [place[size > 0]], [size[size > 0]]
+    for string in {body[at:at - n] for at, n in zip(place[size < 0].tolist(), size[size < 0].tolist())}:
+        found, at = [], body.find(string)
+        while at >= 0:
+            found.append(at)
+            at = body.find(string, at + 1)
+        places.append(np.array(found)), sizes.append(np.full(len(found), len(string)))
+    return np.concatenate(places), np.concatenate(sizes)
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = REPEAT_BYTES) -> DataFrame:
     """Per document ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed).
 
@@ -280,8 +361,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             if at is None:
                 out.append((body, len(body), 0, 0))
                 continue
+            at, size = _all_places(body, np.asarray(at), np.asarray(size))
             order = np.argsort(at, kind="stable")
-            begin, end = np.asarray(at)[order], np.maximum.accumulate((np.asarray(at) + np.asarray(size))[order])
+            begin, end = at[order], np.maximum.accumulate((at + size)[order])
             new = np.append(True, begin[1:] > end[:-1])
             begin, end = begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
             kept = b"".join(body[a:b] for a, b in zip([0, *end], [*begin, len(body)]))
