@@ -337,6 +337,17 @@ def test_approx_knn_recall(spark):
     assert np.mean(recalls) >= 0.9
 
 
+@pytest.mark.parametrize("fall", [0.0, 1.5])  # even spread, and components that matter less and less
+def test_approx_neighbours_reach_the_recall_over_many_blocks(spark, fall):
+    x = np.random.default_rng(4).normal(size=(1500, 50)) / np.arange(1, 51) ** fall
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "col_pos long, coords array<double>")
+    got = embed.approx_knn_graph(df, 5, block_rows=30).toPandas()
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    near = np.argsort(d, axis=1)[:, :5]
+    assert (near[got["col_pos"]] == got["neighbor"].to_numpy()[:, None]).any(axis=1).sum() >= 0.9 * near.size
+
+
 def test_sampled_silhouette_exact_when_all_sampled(spark):
     rng = np.random.default_rng(17)
     x = rng.normal(size=(30, 2))

@@ -111,6 +111,9 @@ def prereduce(rows: DataFrame, n: int, d: int, max_components: int = 50, vec: st
 
 # --------------------------------------------------------------------------- kNN
 
+#: Points whose exact neighbours tell how many projections the approximate search needs.
+_RECALL_POINTS = 256
+
 _KNN_SCHEMA = T.StructType([
     T.StructField("pid", T.LongType()), T.StructField("neighbor", T.LongType()),
     T.StructField("distance", T.DoubleType()),
@@ -165,36 +168,56 @@ def knn_graph(points: DataFrame, k: int = 15, pid: str = "col_pos", vec: str = "
     return out.select(F.col("pid").alias("col_pos"), "rank", "neighbor", "distance")
 
 
+def _sampled_pairs(pts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a few hundred points: number, vector, and vector of the neighbour, for each of their exact k nearest."""
+    some = pts.orderBy(sampling.draw_hash("pid", purpose="knn-recall")).limit(_RECALL_POINTS).toPandas()
+    near = _merge_candidates(pts.mapInPandas(lambda parts: (_block_knn(some, part, k) for part in parts), _KNN_SCHEMA), k)
+    near = near.join(pts.select(F.col("pid").alias("neighbor"), F.col("vec").alias("there")), "neighbor").toPandas()
+    number = pd.Index(some["pid"]).get_indexer(near["pid"])
+    return number, np.stack(some["vec"].to_numpy())[number], np.stack(near["there"].to_numpy())
+
+
 def approx_knn_graph(points: DataFrame, k: int = 15, pid: str = "col_pos", vec: str = "coords",
-                     tables: int = 6, block_rows: int = KNN_BLOCK_ROWS, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+                     recall: float = 0.9, block_rows: int = KNN_BLOCK_ROWS, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Approximate kNN: compare only blocks that are adjacent along random projections.
 
-    For each of ``tables`` random directions the points are cut at
+    For each of several random directions the points are cut at
     approximate quantiles of their projection into blocks of about
     ``block_rows``; each block is compared with itself and its two
-    neighbouring blocks.  Distances of returned pairs are exact.
+    neighbouring blocks.  Directions are added until they bring together the
+    share ``recall`` of the exact neighbours of a sample of points.  Where that
+    takes as many comparisons as the exact graph, the exact graph is returned.
+    Distances of returned pairs are exact.
     """
-    spark = points.sparkSession
     pts = points.select(F.col(pid).cast("long").alias("pid"), F.col(vec).alias("vec")).persist()
-    n = pts.count()
-    dim = len(pts.first()["vec"])
-    nb = max(1, math.ceil(n / block_rows))
+    nb = max(1, math.ceil(pts.count() / block_rows))
+    if nb <= 3:
+        return knn_graph(pts, k, "pid", "vec", block_rows)
+    number, here, there = _sampled_pairs(pts, k)
     rng = np.random.default_rng(seed)
-    cands = None
-    for t in range(tables):
-        r = rng.normal(size=dim)
+    found, directions, cuts = np.zeros(len(number), dtype=bool), [], []
+    while True:
+        share = np.bincount(number, found) / np.bincount(number)
+        if share.mean() - 2 * share.std() / math.sqrt(len(share)) >= recall and found.any():
+            break
+        if 3 * (len(directions) + 1) >= nb:
+            return knn_graph(pts, k, "pid", "vec", block_rows)
+        r = rng.normal(size=here.shape[1])
         r_arr = F.array(*[F.lit(float(x)) for x in r])
-        proj = pts.withColumn("p", F.aggregate(F.zip_with("vec", r_arr, lambda a, b: a * b), F.lit(0.0),
-                                               lambda acc, x: acc + x))
-        cuts = proj.approxQuantile("p", [i / nb for i in range(1, nb)], 1.0 / (4 * nb)) if nb > 1 else []
-        cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-        bucket = F.size(F.filter(cut_arr, lambda c: c < F.col("p")))
-        blocks = proj.withColumn("b", bucket)
-        left = blocks.select("pid", "vec", F.col("b").alias("i"))
-        right = blocks.select("pid", "vec", F.explode(F.array(F.col("b") - 1, F.col("b"), F.col("b") + 1)).alias("i"))
-        c = (left.groupBy("i").cogroup(right.groupBy("i"))
+        proj = pts.select(F.aggregate(F.zip_with("vec", r_arr, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x).alias("p"))
+        cut = np.array(proj.approxQuantile("p", [i / nb for i in range(1, nb)], 1.0 / (4 * nb)))
+        found |= np.abs(np.searchsorted(cut, here @ r) - np.searchsorted(cut, there @ r)) <= 1
+        directions.append(r), cuts.append(cut)
+
+    @F.pandas_udf("array<int>")
+    def block_numbers(vecs: pd.Series) -> pd.Series:
+        along = np.stack(vecs.to_numpy()) @ np.stack(directions).T
+        return pd.Series(list(np.stack([np.searchsorted(c, p) for c, p in zip(cuts, along.T)], axis=1).astype(np.int32)))
+
+    blocks = pts.select("pid", "vec", F.posexplode(block_numbers("vec")).alias("t", "b"))
+    left = blocks.select("pid", "vec", "t", F.col("b").alias("i"))
+    right = blocks.select("pid", "vec", "t", F.explode(F.array(F.col("b") - 1, F.col("b"), F.col("b") + 1)).alias("i"))
+    cands = (left.groupBy("t", "i").cogroup(right.groupBy("t", "i"))
              .applyInPandas(lambda l, r_: _block_knn(l, r_, k), _KNN_SCHEMA))
-        cands = c if cands is None else cands.unionByName(c)
     out = _merge_candidates(cands, k)
-    result = out.select(F.col("pid").alias("col_pos"), "rank", "neighbor", "distance")
-    return result
+    return out.select(F.col("pid").alias("col_pos"), "rank", "neighbor", "distance")
