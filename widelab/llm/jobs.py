@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from widelab.llm import decontaminate, embeddings, langid, packing, repeats, secretscan, shard, simhash, toxicity
+from widelab.llm import (decontaminate, embeddings, langid, lines, packing, repeats, secretscan, shard, simhash,
+                         toxicity, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in each document."""
     return secretscan.document_secrets(_table(spark, data_dir, "documents"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the lines that ten documents or more hold."""
+    return lines.document_lines(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first eight whitened components."""
+    return whitening.whitened_components(_table(spark, data_dir, "embeddings"))
