@@ -5,7 +5,8 @@ cutting-stock problem over the histogram of their lengths: a linear program
 chooses how often to use each pattern of lengths that fits a sequence, and a
 knapsack dynamic program prices new patterns until none improves it.  Patterns
 are rounded down, the few rests left over are packed best-fit, and the ranked
-pieces of each length take the places the patterns hold for them.  The driver
+pieces of each length take the places the patterns hold for them.  Short pieces
+need no program: those of one length fill sequences of their own.  The driver
 sees the histogram and the patterns only; both are bounded by the sequence length.
 """
 
@@ -25,8 +26,12 @@ from widelab.llm.store import stored
 from widelab.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 1024
-#: Lengths are rounded up to so many tokens in the linear program.
-GRAIN = 16
+#: Pieces up to this length are packed by their true length, with others of it.
+SHORT = 64
+#: Longer ones are rounded up to a multiple of the step (second) of the first limit (first) that holds them.
+STEPS = ((128, 4), (256, 8), (SEQUENCE_TOKENS, 16))
+#: The linear program measures lengths in units of so many tokens; all steps are multiples of it.
+UNIT = 4
 _TEXTS_AT_ONCE = 2000
 #: The linear program stops when its sequences exceed the lower bound by at most this share.
 GAP = 1e-3
@@ -77,7 +82,7 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
 
 
 def plan_places(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Runs of places (size, first_rank, count, first_sequence, per_sequence) for all pieces of each size.
+    """Runs of places (size, first_rank, count, first_sequence, per_sequence) for all pieces of each size in tokens.
 
     The piece of rank r in a run goes to sequence first_sequence + (r - first_rank) div per_sequence.
     """
@@ -85,7 +90,10 @@ def plan_places(histogram: dict[int, int], capacity: int) -> list[tuple[int, int
         return []
     sizes = np.array(sorted(histogram))
     demand = np.array([histogram[s] for s in sizes])
-    patterns, used = solve_patterns(sizes, demand.astype(float), capacity)
+    short = int(np.searchsorted(sizes, SHORT, side="right"))
+    patterns, used = np.diag(capacity // sizes), demand / (capacity // sizes)
+    if short < len(sizes):
+        patterns[short:, short:], used[short:] = solve_patterns(sizes[short:] // UNIT, demand[short:].astype(float), capacity // UNIT)
     runs, ranks, sequence = [], np.zeros(len(sizes), dtype=np.int64), 0
 
     def place(pattern: Counter, times: int) -> None:
@@ -141,20 +149,24 @@ def cut_into_pieces(documents: DataFrame, tokenizer_dir: str, length: int = SEQU
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents with ``sequence_id`` and ``offset``; each sequence holds at most ``length`` tokens.
 
-    Null and empty texts are documents of the closing id alone.  Repeated rows
-    are packed each for itself.  An empty table gives no pieces.  Columns other
+    ``length`` is a multiple of the largest step, 16.  Null and empty texts are
+    documents of the closing id alone.  Repeated rows are packed each for itself;
+    null ids stay null.  An empty table gives no pieces.  Columns other
     than doc_id and text are ignored.
     """
     spark = documents.sparkSession
     pieces = stored(cut_into_pieces(documents, tokenizer_dir or os.environ["TOKENIZER_DIR"], length), "pieces")
-    units = F.ceil(F.col("length") / GRAIN).cast("int")
-    ranked, _ = number_rows(pieces.withColumn("_size", units), ["_size", "doc_id", "start", "ids_crc32"], "_rank")
+    step = F.when(F.col("length") <= SHORT, 1)
+    for limit, tokens in STEPS[:-1]:
+        step = step.when(F.col("length") <= limit, tokens)
+    step = step.otherwise(STEPS[-1][1])
+    ranked, _ = number_rows(pieces.withColumn("_size", (F.ceil(F.col("length") / step) * step).cast("int")), ["_size", "doc_id", "start", "ids_crc32"], "_rank")
     histogram = {r["_size"]: r["n"] for r in ranked.groupBy("_size").agg(F.count(F.lit(1)).alias("n")).collect()}
     first, before = {}, 0
     for size in sorted(histogram):
         first[size], before = before, before + histogram[size]
     runs = [(size, rank + first[size], rank + first[size] + count, sequence, each)
-            for size, rank, count, sequence, each in plan_places(histogram, length // GRAIN)]
+            for size, rank, count, sequence, each in plan_places(histogram, length)]
     places = spark.createDataFrame(runs, "_of int, _from long, _to long, _sequence long, _each long")
     placed = ranked.join(F.broadcast(places), (F.col("_size") == F.col("_of")) & (F.col("_rank") >= F.col("_from"))
                          & (F.col("_rank") < F.col("_to")))
