@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 BUCKETS = 1 << 16
 ROWS_PER_LANGUAGE = 5000
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]+")
 _STEP = 1 << 20
 
 
@@ -34,7 +34,8 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and _LETTER.search(text) is not None
+    # Word characters include numbers such as ² and Ⅷ, which are no letters.
+    return text is not None and any(any(map(str.isalpha, found[0])) for found in _WORD.finditer(text))
 
 
 def learning_sample(rows: DataFrame, lang: str, key: str, per_language: int) -> DataFrame:
