@@ -173,13 +173,13 @@ def fit(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_
 
     A quarter of them fits the logistic curve, the others give the counts of
     the classes; the shared backoff counts come from every document.
-    Several labels of one document count as toxic if any is.  Without labels
-    of both classes every text scores 0.
+    Several labels of one document count as toxic if any is.  Labels other than
+    0 and 1 teach nothing.  Without labels of both classes every text scores 0.
     """
     spark = documents.sparkSession
-    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    if set(sizes) < {0, 1}:
+    if len(sizes) < 2:
         return ToxicityModel(WordRatios({}, {}), np.array([-30.0, 0, 0]))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("toxic") == 1, min(1.0, rows_per_class / sizes[1])).otherwise(min(1.0, rows_per_class / sizes[0]))
