@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from widelab.llm.store import stored
+from widelab.session import is_complete, store_root
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,15 @@ def scan(documents: DataFrame, text: str = "text", ledger: DataFrame | None = No
          version: str = RULE_VERSION) -> tuple[DataFrame, DataFrame]:
     """Documents with ``blob`` and ``findings``, and the ledger rows (blob, version, findings) that are new.
 
-    ``ledger`` holds earlier calls' new rows.  Null texts count as empty.  The
+    ``ledger`` holds earlier calls' new rows; rows that two calls both added count
+    once.  Null texts count as empty.  The
     input's columns stay; ``blob`` and ``findings`` are replaced if it has them.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     named = documents.drop("blob", "findings").withColumn("blob", F.unhex(F.sha2(body, 256)))
     blobs = named.select("blob", body.alias("text"))
     if ledger is not None:
-        seen = ledger.where(F.col("version") == version)
+        seen = ledger.where(F.col("version") == version).dropDuplicates(["blob"])
         blobs = blobs.join(seen.select("blob"), "blob", "left_anti")
     new = stored(blobs.dropDuplicates(["blob"]).select(
         "blob", F.lit(version).alias("version"), find_secrets(F.col("text"), rules).alias("findings")), "secret-ledger")
@@ -77,6 +79,22 @@ def scan(documents: DataFrame, text: str = "text", ledger: DataFrame | None = No
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(FINDING))), new
 
 
+def scan_with_ledger(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Documents with ``blob`` and ``findings``; the ledger at ``path`` is read and gains what it lacked.
+
+    Jobs that run at once may both scan and add a text; it counts once.
+    """
+    spark = documents.sparkSession
+    found, new = scan(documents, text, spark.read.parquet(path) if is_complete(spark, path) else None)
+    new.write.mode("append").parquet(path)
+    return found
+
+
+def shared_ledger(spark: SparkSession) -> str:
+    """Where the jobs of a session's shared folder keep their ledger."""
+    return f"{store_root(spark).rstrip('/')}/secret-ledger"
+
+
 def redact(text: Column, findings: Column) -> Column:
     """The text with each found span replaced by its kind in brackets; overlapping spans are replaced once."""
     step = lambda state, f: F.when(f["start"] >= state["at"], F.struct(
@@ -89,8 +107,8 @@ def redact(text: Column, findings: Column) -> Column:
 
 
 def document_secrets(documents: DataFrame) -> DataFrame:
-    """Counts and spans of the secrets in every document."""
-    found, _ = scan(documents.select("doc_id", "text"))
+    """Counts and spans of the secrets in every document; texts in the shared ledger are not scanned again."""
+    found = scan_with_ledger(documents.select("doc_id", "text"), shared_ledger(documents.sparkSession))
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
