@@ -31,10 +31,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with each secret replaced by its kind."""
-    found, _ = secretscan.scan(docs.select("text", F.struct("*").alias("document")))  # whatever the other columns' names
+    whole = docs.select("text", F.struct("*").alias("document"))  # whatever the other columns' names
+    found = secretscan.scan_with_ledger(whole, secretscan.shared_ledger(spark))
     clean = found.withColumn("clean", secretscan.redact(F.col("text"), F.col("findings")))
-    length = F.when(F.size("findings") > 0, F.length("clean")).otherwise(F.col("document.n_chars")).cast("long")
-    new = {"text": F.col("clean"), "n_chars": length}
+    new = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.size("findings") > 0, F.length("clean")).otherwise(F.col("document.n_chars")).cast("long")
     return clean.select([new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
