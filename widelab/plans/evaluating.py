@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widelab.operators import cluster, evaluation, markers
+from widelab.operators import cluster, evaluation, markers, scores
 from widelab.plans import common
-from widelab.sources import sinks
+from widelab.sources import sinks, tables
 
 # Positive class of the one-against-rest AUC job.
 BINARY_POSITIVE = "MRLC"
@@ -132,6 +132,20 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, sample: int = 2000) -
     return cluster.sampled_silhouette(_points(preds), "model", "pid", "predicted", "probs", sample)
 
 
+# --------------------------------------------------------------------------- screening scores
+
+def auc_by_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of every model and class of a screening run."""
+    return scores.exact_auc(tables.class_scores(spark, data_dir), ["model", "class_code"], "score",
+                            F.col("label") == F.col("class_code"))
+
+
+def class_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score threshold with the best F1 for every model and class of a screening run."""
+    return scores.best_thresholds(tables.class_scores(spark, data_dir), ["model", "class_code"], "score",
+                                  F.col("label") == F.col("class_code"))
+
+
 # --------------------------------------------------------------------------- markers
 
 def top_features_per_class(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
@@ -153,8 +167,6 @@ def feature_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marker_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the three stored marker lists, also written as CSV."""
-    from widelab.sources import tables
-
     a, b, c = markers.marker_lists(tables.feature_weights(spark, data_dir))
     out = markers.feature_overlap(a, b, c)
     return sinks.write_csv(out, common.out_dir(spark, "marker-consensus")).orderBy(

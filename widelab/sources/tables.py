@@ -57,6 +57,14 @@ FEATURE_WEIGHTS_SCHEMA = T.StructType([
     T.StructField("weight", T.DoubleType()),
 ])
 
+CLASS_SCORES_SCHEMA = T.StructType([
+    T.StructField("score_id", T.LongType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("class_code", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+])
+
 SCHEMAS = {
     "expression": EXPRESSION_SCHEMA,
     "matrix_columns": MATRIX_COLUMNS_SCHEMA,
@@ -64,6 +72,7 @@ SCHEMAS = {
     "cohorts": COHORTS_SCHEMA,
     "predictions": PREDICTIONS_SCHEMA,
     "feature_weights": FEATURE_WEIGHTS_SCHEMA,
+    "class_scores": CLASS_SCORES_SCHEMA,
 }
 
 
@@ -101,3 +110,7 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_weights")
+
+
+def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "class_scores")
