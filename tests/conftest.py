@@ -8,6 +8,8 @@ import pytest
 
 from widelab.session import build_session, checkpoint_root
 
+from small_study import write_study
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -29,3 +31,11 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def study(spark, tmp_path_factory) -> str:
+    """Folder with the tables of the small study."""
+    folder = str(tmp_path_factory.mktemp("study"))
+    write_study(spark, folder)
+    return folder

@@ -8,44 +8,7 @@ from pyspark.sql import functions as F
 
 from widelab.plans import ingest, modelling, preparation
 
-SIZES = {"AAC": 15, "BBC": 15, "CCC": 20, "DDC": 10}
-LABELS = np.array([c for c, n in SIZES.items() for _ in range(n)])
-NAMES = [f"G{i:02d}" for i in range(30)]
-GAPPY, CONSTANT, DOUBLED, INFINITE = 3, 4, 5, 6
-
-
-def _values() -> np.ndarray:
-    """Samples x features as the loader should see them; gaps are NaN."""
-    rng = np.random.default_rng(8)
-    values = rng.standard_normal((len(LABELS), len(NAMES))) * np.linspace(0.5, 3, len(NAMES))
-    for k, label in enumerate(SIZES):
-        values[LABELS == label, 10 + k] += 12
-    values[rng.random(values.shape) < 0.03] = np.nan
-    values[:30, GAPPY] = np.nan
-    values[:, CONSTANT] = 7
-    values[:, DOUBLED] = np.round(np.nan_to_num(values[:, DOUBLED]), 1)
-    values[0, INFINITE] = np.inf
-    return values.astype(np.float32).astype(float)
-
-
-@pytest.fixture(scope="module")
-def study(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("study"))
-    values = _values()
-    cells = [(f"{name}|{i}", i, c, None if np.isnan(v) else float(v))
-             for i, name in enumerate(NAMES) for c, v in enumerate(values[:, i]) if i != DOUBLED]
-    for step, row in ((-0.5, DOUBLED), (0.5, 99)):  # one name on two rows; their mean counts
-        cells += [(f"{NAMES[DOUBLED]}|{row}", row, c, float(v) + step) for c, v in enumerate(values[:, DOUBLED])]
-    patients = [f"PCSA-AA-{c:04d}" for c in range(len(LABELS))]
-    for name, rows, schema in (
-            ("expression", cells, "gene_id string, feature_pos int, col_pos long, value float"),
-            ("matrix_columns", [(c, f"{p}-01A-11R-AAAA-07") for c, p in enumerate(patients)], "col_pos long, sample_col string"),
-            ("clinical", [(c, p, str(LABELS[c])) for c, p in enumerate(patients)],
-             "row_pos long, bcr_patient_barcode string, type string"),
-            ("cohorts", [(c, c, ["20"]) for c in SIZES], "code string, full_name string, presets array<string>")):
-        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
+from small_study import CONSTANT, DOUBLED, GAPPY, LABELS, NAMES, SIZES, study_values
 
 @pytest.fixture(scope="module")
 def wanted(spark, study):
@@ -53,7 +16,7 @@ def wanted(spark, study):
     split = preparation.stratified_split(spark, study).toPandas().sort_values("col_pos")
     assert split.groupby(["label", "split"]).size().unstack()["test"].to_dict() == {c: n // 5 for c, n in SIZES.items()}
     train = (split["split"] == "train").to_numpy()
-    values = _values()
+    values = study_values()
     values[~np.isfinite(values)] = np.nan
     missing, median = np.isnan(values[train]).mean(axis=0), np.nanmedian(values[train], axis=0)
     filled = np.where(np.isnan(values), median, values)
@@ -96,7 +59,7 @@ def test_filled_and_scaled_values(spark, study, wanted):
 
 
 def test_matrices_without_a_split(spark, study):
-    values = _values()
+    values = study_values()
     values[~np.isfinite(values)] = np.nan
     kept = [i for i in range(len(NAMES)) if np.isnan(values[:, i]).mean() <= 0.2]
     filled = np.where(np.isnan(values), np.nanmedian(values, axis=0), values)
@@ -111,13 +74,13 @@ def test_matrices_without_a_split(spark, study):
 
 def test_report_weights_and_codes(spark, study, wanted):
     report = {r["item"]: r["value"] for r in preparation.cleaning_report(spark, study).collect()}
-    assert report["original_genes"] == len(NAMES) and report["original_missing_values"] == (~np.isfinite(_values())).sum()
+    assert report["original_genes"] == len(NAMES) and report["original_missing_values"] == (~np.isfinite(study_values())).sum()
     assert report["selected_top_variable_genes"] == len(wanted["order"])
     assert report["train_remaining_missing_values"] == report["test_remaining_missing_values"] == 0
     weights = {r["label"]: r["weight"] for r in preparation.class_weights(spark, study).collect()}
     assert weights == pytest.approx({c: 48 / (4 * 0.8 * n) for c, n in SIZES.items()})
     merged = ingest.merge_duplicate_features(spark, study).where(F.col("feature") == NAMES[DOUBLED]).toPandas()
-    np.testing.assert_allclose(merged.sort_values("col_pos")["value"], _values()[:, DOUBLED], atol=1e-5)
+    np.testing.assert_allclose(merged.sort_values("col_pos")["value"], study_values()[:, DOUBLED], atol=1e-5)
 
 
 def test_ridge_regression_is_at_its_optimum(spark, study, wanted):

@@ -29,6 +29,10 @@ class CohortError(ValueError):
     """The inputs give no usable cohort (empty join, unknown preset, ...)."""
 
 
+class EmptyCohortError(CohortError):
+    """No sample fits the cohort's definition."""
+
+
 def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
@@ -78,6 +82,14 @@ def subject_labels(clinical: DataFrame, order_col: str = "row_pos",
                         F.col("w.label").alias("label"), *[F.col(f"w.{c}").alias(c) for c in keep])
 
 
+def recorded_labels(clinical: DataFrame) -> DataFrame:
+    """``recorded``: every label on record for a subject, in ascending order."""
+    df = trim_column_names(clinical)
+    labelled = df.select(ids.subject_key(find_subject_column(df)).alias("subject_id"),
+                         ids.normalize_label(find_label_column(df)).alias("label"))
+    return labelled.groupBy("subject_id").agg(F.array_sort(F.collect_set("label")).alias("recorded"))
+
+
 def parse_header(matrix_columns: DataFrame) -> DataFrame:
     """Header columns with subject id, sample key and sample type."""
     return matrix_columns.select(
@@ -172,7 +184,7 @@ def build_cohort(matrix_columns: DataFrame, clinical: DataFrame, cohorts: DataFr
         firsts = sampling.cap_per_class(firsts, cap, key="col_pos", seed=seed)
     out = firsts.select("col_pos", "sample_col", "sample_key", "subject_id", "sample_type", "label")
     if check_empty and out.isEmpty():
-        raise CohortError("no sample matches the cohort definition")
+        raise EmptyCohortError("no sample matches the cohort definition")
     return out
 
 

@@ -92,6 +92,16 @@ def classification_metrics(preds: DataFrame) -> DataFrame:
     ).select("model", *METRIC_COLUMNS)
 
 
+def averaged_metrics(preds: DataFrame, average: str = "macro") -> DataFrame:
+    """``n_samples``, ``precision``, ``recall`` and ``f1`` per model, averaged over classes or (micro) over rows."""
+    if average not in ("macro", "weighted", "micro"):
+        raise ValueError(f"unknown average {average!r}: use macro, weighted or micro")
+    sizes = preds.groupBy("model").agg(F.count(F.lit(1)).alias("n_samples"))
+    pick = lambda c: F.col("accuracy" if average == "micro" else f"{average}_{c}").alias(c)
+    return (classification_metrics(preds).join(sizes, "model")
+            .select("model", "n_samples", pick("precision"), pick("recall"), pick("f1")))
+
+
 # --------------------------------------------------------------------------- AUC
 
 # Score ranges for exact AUC.  Probabilities lie in [0, 1]; other scores

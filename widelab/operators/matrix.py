@@ -203,6 +203,7 @@ def load_labelled_matrix(expression: DataFrame, matrix_columns: DataFrame, clini
     also cuts the lineage for everything downstream.
     """
     spark = expression.sparkSession
+    classes = cohort_ops.resolve_classes(cohorts, classes)
     params = {"classes": classes, "top_n_classes": top_n_classes, "cap": cap,
               "primary_only": primary_only, "seed": seed}
     key = dataset_key({"expression": expression, "matrix_columns": matrix_columns,

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
@@ -201,6 +204,26 @@ def forest_predict(model: RandomForestClassificationModel, rows: DataFrame, clas
             .withColumn("predicted", _argmax_label("probs", classes)).select(*PREDICTION_COLUMNS))
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """``fit(train, classes)`` gives a model; ``predict(model, rows, classes)`` gives PREDICTION_COLUMNS.
+
+    Rows have col_pos, label, class_idx (a position in ``classes``) and features.
+    """
+
+    fit: Callable[[DataFrame, list[str]], Any]
+    predict: Callable[[Any, DataFrame, list[str]], DataFrame]
+
+
+CLASSIFIERS = {
+    "majority": Classifier(lambda train, classes: majority_class(train),
+                           lambda model, rows, classes: majority_predict(rows, model, classes)),
+    "logreg_l2": Classifier(fit_logreg_l2, logreg_predict),
+    "logreg_l1": Classifier(fit_logreg_l1_ovr, ovr_predict),
+    "random_forest": Classifier(fit_random_forest, forest_predict),
+}
+
+
 def forest_importances(model: RandomForestClassificationModel, feature_names: list[str], spark) -> DataFrame:
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(feature_names[i], float(imp[i])) for i in range(len(feature_names))],

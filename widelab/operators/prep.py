@@ -217,26 +217,33 @@ def prepare_model_data(labelled: DataFrame, test_size: float = 0.2, max_missing:
                        split: DataFrame | None = None) -> Prepared:
     """Encode labels, split by class, fit filters/imputation/selection/scaling on train.
 
-    The prepared rows and the statistics are written as Parquet tables under
-    ``out_dir`` (a fresh folder under the session's checkpoint folder by
-    default) and read back, which also cuts the lineage for model fitting.
+    ``split`` (col_pos, label, split) replaces the random split; columns that it
+    lacks are left out.  Classes are those of the training rows, in ascending
+    order; test rows of other classes have no class_idx.
+
+    The split, the prepared rows and the statistics are written as Parquet
+    tables under ``out_dir`` (a fresh folder under the session's checkpoint
+    folder by default) and read back, so each is computed once.
     """
     spark = labelled.sparkSession
-    classes = class_list(labelled)
+    out_dir = out_dir or wsession.scratch_path(spark, "prepared")
     if split is None:
         split = split_samples(labelled, test_size, seed)
-    split = split.select("col_pos", "label", "split")
-    counts = {r[0]: int(r[1]) for r in split.groupBy("split").count().collect()}
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
+    split.select("col_pos", "label", "split").write.mode("overwrite").parquet(f"{out_dir}/split")
+    split = spark.read.parquet(f"{out_dir}/split")
+    counts = {(r["split"], r["label"]): r["count"] for r in split.groupBy("split", "label").count().collect()}
+    n_train, n_test = (sum(n for (side, _), n in counts.items() if side == name) for name in ("train", "test"))
+    if not n_train or not n_test:
+        raise sampling.SplitError(f"a side of the split is empty ({n_train} train, {n_test} test)")
+    classes = sorted(label for side, label in counts if side == "train")
     train = split.where(F.col("split") == "train")
     stats = fit_feature_stats(labelled, train, n_train, max_missing, min_variance, top_n)
-    out_dir = out_dir or wsession.scratch_path(spark, "prepared")
     stats.write.mode("overwrite").parquet(f"{out_dir}/feature_stats")
     stats = spark.read.parquet(f"{out_dir}/feature_stats")
     codes = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "label string, class_idx int")
     vecs = vectorize(labelled, stats, group_cols=("col_pos",))
     rows = (vecs.join(split, "col_pos")
-            .join(F.broadcast(codes), "label")
+            .join(F.broadcast(codes), "label", "left")
             .select("col_pos", "label", "class_idx", "split", "features"))
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")

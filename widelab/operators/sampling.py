@@ -30,6 +30,10 @@ DEFAULT_BUCKETS = 64
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+class SplitError(ValueError):
+    """The samples are too few, or spread over too many classes, to be split."""
+
+
 def draw_hash(key: str | Column, seed: int = DEFAULT_SEED, purpose: str = "draw") -> Column:
     k = F.col(key) if isinstance(key, str) else key
     return F.xxhash64(F.lit(int(seed)), F.lit(purpose), k)
@@ -114,14 +118,14 @@ def split_quotas(counts: dict[str, int], test_size: float = 0.2) -> dict[str, in
     n = sum(counts.values())
     k = len(counts)
     if n == 0:
-        raise ValueError("cannot split an empty table")
+        raise SplitError("cannot split an empty table")
     for label, n_c in counts.items():
         if n_c < 2:
-            raise ValueError(f"class {label!r} has {n_c} sample(s); a stratified split needs 2")
+            raise SplitError(f"class {label!r} has {n_c} sample(s); a stratified split needs 2")
     n_test = math.ceil(Fraction(str(test_size)) * n)
     n_train = n - n_test
     if n_train < k or n_test < k:
-        raise ValueError(f"split sides ({n_train} train, {n_test} test) are smaller than {k} classes")
+        raise SplitError(f"split sides ({n_train} train, {n_test} test) are smaller than {k} classes")
     train = {c: (n_c * n_train) // n for c, n_c in counts.items()}
     spare = n_train - sum(train.values())
     by_remainder = sorted(counts, key=lambda c: (-((counts[c] * n_train) % n), c))
@@ -144,6 +148,13 @@ def stratified_split(df: DataFrame, key: str = "col_pos", label_col: str = "labe
                   .drop("rank", "__quota"))
 
 
+def assign_folds(df: DataFrame, folds: int, key: str = "col_pos", label_col: str = "label",
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold`` (1 to ``folds``) at random; a class's counts in two folds differ by at most one."""
+    ranked = rank_within(df, [label_col], key, seed, "fold")
+    return ranked.withColumn("fold", (F.pmod(F.col("rank") - 1, F.lit(folds)) + 1).cast("int")).drop("rank")
+
+
 def balanced_quotas(counts: dict[str, int], limit: int | None) -> tuple[dict[str, int], int]:
     """Equal quota per class and the number of extra rows drawn from leftovers."""
     n = sum(counts.values())

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
@@ -23,7 +25,7 @@ from widelab.operators import prep, sampling
 from widelab.plans import common
 from widelab.plans.preparation import prepared, prepare_new_samples
 
-MODEL_NAMES = ["majority", "logreg_l2", "logreg_l1", "random_forest"]
+MODEL_NAMES = list(M.CLASSIFIERS)
 
 
 def _store(spark: SparkSession, p: prep.Prepared) -> str:
@@ -76,14 +78,15 @@ def fitted(spark: SparkSession, p: prep.Prepared, name: str):
 
 
 def score(spark: SparkSession, p: prep.Prepared, name: str, rows: DataFrame) -> DataFrame:
-    model = fitted(spark, p, name)
-    if name == "majority":
-        return M.majority_predict(rows, model, p.classes)
-    if name == "logreg_l2":
-        return M.logreg_predict(model, rows, p.classes)
-    if name == "logreg_l1":
-        return M.ovr_predict(model, rows, p.classes)
-    return M.forest_predict(model, rows, p.classes)
+    return M.CLASSIFIERS[name].predict(fitted(spark, p, name), rows, p.classes)
+
+
+def fit_and_score(p: prep.Prepared, classifiers: Mapping[str, M.Classifier]) -> DataFrame:
+    """Test-row scores of any named classifiers, fitted on the training rows; the models are not kept."""
+    train, test = _train(p), _test(p)
+    parts = [c.predict(c.fit(train, p.classes), test, p.classes).withColumn("model", F.lit(name))
+             for name, c in classifiers.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +112,9 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def train_and_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline, L2, L1 one-vs-rest and forest scores of every test row."""
-    p = prepared(spark, data_dir)
+def train_and_score_models(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Baseline, L2, L1 one-vs-rest and forest scores of every test row; ``params`` are those of ``prepared``."""
+    p = prepared(spark, data_dir, **params)
     test = _test(p)
     parts = [score(spark, p, name, test).withColumn("model", F.lit(name)) for name in MODEL_NAMES]
     out = parts[0]

@@ -25,23 +25,28 @@ NEW_DELIVERY_SINCE = "2026-01-01"
 
 
 def prepared(spark: SparkSession, data_dir: str, top_n: int | None = 2000, test_size: float = 0.2,
-             max_missing: float = 0.2, min_variance: float = 0.0) -> prep.Prepared:
-    """Prepared rows for a data folder, fitted once per parameter set and stored."""
-    labelled = common.labelled_matrix(spark, data_dir)
+             max_missing: float = 0.2, min_variance: float = 0.0, seed: int = sampling.DEFAULT_SEED,
+             cohort: dict | None = None) -> prep.Prepared:
+    """Prepared rows for a data folder, fitted once per parameter set and stored.
+
+    ``cohort`` holds parameters of the labelled matrix: classes, top_n_classes, cap, primary_only.
+    """
+    labelled = common.labelled_matrix(spark, data_dir, seed=seed, **(cohort or {}))
     key = json.dumps({"src": sorted(labelled.inputFiles()), "top_n": top_n, "test": test_size,
-                      "miss": max_missing, "var": min_variance, "seed": sampling.DEFAULT_SEED}, sort_keys=True)
+                      "miss": max_missing, "var": min_variance, "seed": seed}, sort_keys=True)
     digest = hashlib.sha256(key.encode()).hexdigest()[:24]
     root = f"{wsession.store_root(spark).rstrip('/')}/widelab-prepared/{digest}"
     if wsession.is_complete(spark, f"{root}/rows") and wsession.is_complete(spark, f"{root}/feature_stats"):
         rows = spark.read.parquet(f"{root}/rows")
         stats = spark.read.parquet(f"{root}/feature_stats")
-        classes = prep.class_list(labelled)
         _, names, _ = prep.selected_layout(stats)
-        counts = {r[0]: int(r[1]) for r in rows.groupBy("split").count().collect()}
-        return prep.Prepared(rows=rows, stats=stats, classes=classes, feature_names=names,
-                             n_train=counts.get("train", 0), n_test=counts.get("test", 0))
-    return prep.prepare_model_data(labelled, test_size=test_size, max_missing=max_missing,
-                                   min_variance=min_variance, top_n=top_n, out_dir=root)
+        counts = rows.groupBy("split", "label").count().collect()
+        size = {side: sum(r["count"] for r in counts if r["split"] == side) for side in ("train", "test")}
+        return prep.Prepared(rows=rows, stats=stats, classes=sorted(r["label"] for r in counts if r["split"] == "train"),
+                             feature_names=names, n_train=size["train"], n_test=size["test"])
+    split = sampling.stratified_split(common.samples(labelled), test_size=test_size, seed=seed)
+    return prep.prepare_model_data(labelled, max_missing=max_missing, min_variance=min_variance, top_n=top_n,
+                                   split=split, out_dir=root)
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +55,12 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.sample_table(common.labelled_matrix(spark, data_dir))
+    return common.samples(common.labelled_matrix(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-class train/test split of the cohort's samples."""
-    return prep.split_samples(common.labelled_matrix(spark, data_dir)).select("col_pos", "label", "split")
+    return sampling.stratified_split(_samples(spark, data_dir)).select("col_pos", "label", "split")
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
