@@ -1,49 +1,47 @@
-"""Two-dimensional graph layouts (t-SNE and UMAP styles) as Spark jobs.
-
-Both layouts share one shape of work:
-
-1. a kNN graph of the (pre-reduced) points, built block-wise;
-2. per-point calibration of edge weights, vectorised in pandas tasks over
-   hash buckets of points (every point has at most k edges):
-   t-SNE uses Gaussian affinities matched to a perplexity, UMAP uses
-   ``exp(-max(0, d - rho) / sigma)`` summing to ``log2(k)``;
-3. symmetrisation by joining each edge with its reverse
-   (t-SNE: ``(p_ij + p_ji) / 2n``; UMAP: fuzzy union ``a + b - ab``);
-4. rounds of stochastic gradient steps: the coordinates are broadcast,
-   each edge partition takes several local steps (attraction along its
-   edges, repulsion from random negative samples) and returns its
-   displacements, which are averaged per point.  The kernel is
-   ``1 / (1 + a d^(2b))``: a = b = 1 gives the Student-t kernel of t-SNE,
-   and UMAP's curve for min_dist 0.1 is a = 1.577, b = 0.895.
-
-Coordinates are n x 2 doubles and travel as one broadcast per round, which
-is checked against a size limit.  Results are layouts, not reproductions of
-any single-machine solver; they are assessed by neighbourhood preservation.
+"""Two-dimensional t-SNE and UMAP layouts whose coordinates stay in a Spark table.
+
+1. A kNN graph of the (pre-reduced) points is built block-wise.
+2. Each point's edge weights are calibrated: t-SNE matches a perplexity, UMAP
+   makes them sum to ``log2(k)``.  Joining each edge with its reverse makes them
+   symmetric (t-SNE: ``(p_ij + p_ji) / 2n``; UMAP: fuzzy union ``a + b - ab``).
+3. Points that start close together form a block of bounded size.  In each round
+   one task per block takes a number of gradient steps for its points.  It gets
+   the current coordinates of their neighbours elsewhere by a join, and a
+   bounded sample of all other points, which stands for their repulsion.  t-SNE's
+   normaliser is summed over all points after each round.
+
+A layout of one block has no points elsewhere, so it takes all steps in one
+round and follows the methods' objectives exactly.  Layouts are judged by how
+well they keep neighbours, not by their coordinates.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from widelab import session as wsession
 from widelab.operators import embed, sampling
 
 # UMAP kernel parameters fitted for min_dist = 0.1 and spread = 1.
 UMAP_A = 1.577
 UMAP_B = 0.895
-# Largest number of points whose coordinates are broadcast each round.
-MAX_BROADCAST_POINTS = 5_000_000
+#: Repelling points that UMAP draws for each edge.
+UMAP_NEGATIVES = 5
+BLOCK_POINTS = 2048
+#: Points that stand for all those outside a block.
+FAR_POINTS = 2048
+STEPS_PER_ROUND = 25
+TSNE_STEPS, UMAP_STEPS = 1000, 500
+EARLY_STEPS, EARLY_EXAGGERATION = 250, 12.0
 
-
-def dense_ids(points: DataFrame, pid: str = "col_pos") -> DataFrame:
-    """A 0-based dense id per point, from the skew-safe distributed rank."""
-    ranked = sampling.rank_within(points.withColumn("__all", F.lit(0)), ["__all"], pid,
-                                  purpose="layout", n_buckets=256)
-    return ranked.withColumn("idx", (F.col("rank") - 1).cast("long")).drop("rank", "__all")
+STATE = "col_pos long, block int, x double, y double, vx double, vy double, gx double, gy double, z double"
 
 
 def _calibrate(pdf: pd.DataFrame, mode: str, target: float) -> pd.DataFrame:
@@ -89,17 +87,12 @@ def _calibrate(pdf: pd.DataFrame, mode: str, target: float) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def affinities(knn: DataFrame, ids: DataFrame, n: int, mode: str, perplexity: float = 30.0,
-               k: int = 15) -> DataFrame:
-    """Symmetric edge weights (src, dst, w) on dense ids."""
-    m = ids.select(F.col("col_pos").alias("a"), F.col("idx").alias("src"))
-    e = (knn.join(F.broadcast(m) if n <= sampling.BROADCAST_ROW_LIMIT else m, knn["col_pos"] == m["a"])
-         .drop("a"))
-    m2 = ids.select(F.col("col_pos").alias("b"), F.col("idx").alias("dst"))
-    e = e.join(F.broadcast(m2) if n <= sampling.BROADCAST_ROW_LIMIT else m2, e["neighbor"] == m2["b"]).drop("b")
+def affinities(knn: DataFrame, n: int, mode: str, perplexity: float = 30.0, k: int = 15) -> DataFrame:
+    """Symmetric edge weights (src, dst, w) of a kNN graph (col_pos, neighbor, distance)."""
     buckets = max(1, math.ceil(n / 20_000))
     target = math.log(perplexity) if mode == "tsne" else math.log2(k)
-    cal = (e.select("src", "dst", "distance", F.pmod(F.col("src"), F.lit(buckets)).alias("bk"))
+    cal = (knn.select(F.col("col_pos").alias("src"), F.col("neighbor").alias("dst"), "distance",
+                      F.pmod(F.xxhash64("col_pos"), F.lit(buckets)).alias("bk"))
            .groupBy("bk").applyInPandas(lambda pdf: _calibrate(pdf, mode, target),
                                         "src long, dst long, w double"))
     rev = cal.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("w").alias("w2"))
@@ -110,95 +103,134 @@ def affinities(knn: DataFrame, ids: DataFrame, n: int, mode: str, perplexity: fl
     return both.select("src", "dst", w.alias("w")).where(F.col("w") > 0)
 
 
-def _sgd_round(pdf_iter, y_bc, n: int, a: float, b: float, steps: int, lr: float, neg: int,
-               exaggeration: float, seed: int):
-    y_all = y_bc.value
-    for pdf in pdf_iter:
-        if pdf.empty:
-            continue
-        src = pdf["src"].to_numpy()
-        dst = pdf["dst"].to_numpy()
-        w = pdf["w"].to_numpy()
-        w = w / w.max()
-        rng = np.random.default_rng(seed + int(src[0]))
-        y = y_all.copy()
-        touched = np.unique(np.concatenate([src, dst]))
-        start = y[touched].copy()
-        for _ in range(steps):
-            diff = y[src] - y[dst]
-            d2 = (diff * diff).sum(1)
-            coeff = -2.0 * a * b * np.power(np.maximum(d2, 1e-12), b - 1.0) / (1.0 + a * np.power(d2, b))
-            g = np.clip(coeff[:, None] * diff * exaggeration, -4, 4) * w[:, None]
-            np.add.at(y, src, lr * g)
-            for _ in range(neg):
-                other = rng.integers(0, n, size=len(src))
-                diff = y[src] - y[other]
-                d2 = (diff * diff).sum(1)
-                coeff = 2.0 * b / ((0.001 + d2) * (1.0 + a * np.power(d2, b)))
-                g = np.clip(coeff[:, None] * diff, -4, 4) * w[:, None]
-                g[other == src] = 0.0
-                np.add.at(y, src, lr * g)
-        delta = y[touched] - start
-        yield pd.DataFrame({"idx": touched, "dx": delta[:, 0], "dy": delta[:, 1]})
-
-
-def layout(edges: DataFrame, init: np.ndarray, a: float, b: float, rounds: int, steps: int,
-           lr0: float = 1.0, neg: int = 5, early_rounds: int = 0, early_exaggeration: float = 1.0,
-           seed: int = sampling.DEFAULT_SEED) -> np.ndarray:
-    """Rounds of edge-parallel SGD from ``init`` (n x 2); returns the final coordinates."""
-    n = len(init)
-    if n > MAX_BROADCAST_POINTS:
-        raise ValueError(f"{n} points exceed the broadcast limit of {MAX_BROADCAST_POINTS} for layouts")
-    sc = edges.sparkSession.sparkContext
-    parts = edges.persist()
-    y = init.astype(np.float64).copy()
-    for r in range(rounds):
-        lr = lr0 * (1.0 - r / rounds)
-        ex = early_exaggeration if r < early_rounds else 1.0
-        bc = sc.broadcast(y)
-        deltas = (parts.mapInPandas(
-            lambda it, bc=bc, lr=lr, ex=ex, r=r: _sgd_round(it, bc, n, a, b, steps, lr, neg, ex, seed + r),
-            "idx long, dx double, dy double")
-            .groupBy("idx").agg(F.avg("dx").alias("dx"), F.avg("dy").alias("dy")).collect())
-        bc.unpersist()
-        for row in deltas:
-            y[row["idx"], 0] += row["dx"]
-            y[row["idx"], 1] += row["dy"]
-    parts.unpersist()
-    return y
+# --------------------------------------------------------------------------- steps within a block
 
+@dataclass(frozen=True)
+class Round:
+    """What all blocks of a round share."""
 
-def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.0, k: int = 15,
-                 iterations: int | None = None, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Layout of (col_pos, coords) points: returns (col_pos, dim1, dim2)."""
-    spark = points.sparkSession
-    if method == "tsne":
-        perp = min(perplexity, max(5, (n - 1) // 3))
-        kk = min(n - 1, int(3 * perp))
+    method: str
+    first_step: int
+    steps: int
+    n: int
+    normaliser: float | None  # t-SNE's sum over all pairs after the last round
+    far: np.ndarray           # identifiers, x and y of the sampled points
+
+
+def _pulls(kind: str, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the repulsion that ``others`` exert on each own point, and (t-SNE) of their similarities to it."""
+    square = np.maximum((own**2).sum(1)[:, None] + (others**2).sum(1) - 2 * own @ others.T, 0)
+    if kind == "tsne":
+        near = 1 / (1 + square)
+        force = near * near
+        similar = near.sum(1)
     else:
-        perp = perplexity
-        kk = min(n - 1, k)
-    ids = dense_ids(points.select("col_pos", "coords")).persist()
-    knn = embed.knn_graph(points, kk, vec="coords")
-    edges = affinities(knn, ids, n, method, perp, kk).repartition(max(1, math.ceil(n / 2000)))
-    init_rows, _ = embed.pca(points.select("col_pos", F.col("coords").alias("features")), 2)
-    init_df = init_rows.join(ids.select("col_pos", "idx"), "col_pos").select("idx", "coords").collect()
-    init = np.zeros((n, 2))
-    for r in init_df:
-        init[r["idx"]] = r["coords"][:2]
-    init = init / max(init[:, 0].std(), 1e-12) * 10.0
-    if method == "tsne":
-        total = iterations or 1000
-        steps = 20
-        rounds = max(1, total // steps)
-        y = layout(edges, init, 1.0, 1.0, rounds, steps, lr0=1.0, neg=5,
-                   early_rounds=max(1, rounds // 4), early_exaggeration=12.0, seed=seed)
+        force = 2 * UMAP_B / ((0.001 + square) * (1 + UMAP_A * square**UMAP_B))
+        similar = np.zeros(len(own))
+    return own * force.sum(1)[:, None] - force @ others, similar
+
+
+def _gradient(at: Round, step: int, points: np.ndarray, size: int, far: np.ndarray, edges: tuple, elsewhere: float | None):
+    """Gradient for the first ``size`` points and their similarity sums; the other points are neighbours elsewhere."""
+    own, (src, dst, weight) = points[:size], edges
+    push, similar = _pulls(at.method, own, own)
+    similar = similar - (at.method == "tsne")  # a point is not its own neighbour
+    if len(far):
+        share = (at.n - size) / len(far)
+        push_far, similar_far = _pulls(at.method, own, far)
+        push, similar = push + share * push_far, similar + share * similar_far
+    apart = points[src] - points[dst]
+    square = (apart**2).sum(1)
+    if at.method == "tsne":
+        pull = weight / (1 + square) * (EARLY_EXAGGERATION if step < EARLY_STEPS else 1)
+        total = similar.sum() + elsewhere if elsewhere is not None else similar.sum() * at.n / size
+        push = push / max(total, 1e-12)
     else:
-        total = iterations or 500
-        steps = 20
-        rounds = max(1, total // steps)
-        y = layout(edges, init, UMAP_A, UMAP_B, rounds, steps, lr0=1.0, neg=5, seed=seed)
-    coords = spark.createDataFrame([(int(i), float(y[i, 0]), float(y[i, 1])) for i in range(n)],
-                                   "idx long, dim1 double, dim2 double")
-    out = ids.join(coords, "idx").select("col_pos", "dim1", "dim2")
-    return out
+        square = np.maximum(square, 1e-6)
+        pull = 2 * weight * 2 * UMAP_A * UMAP_B * square ** (UMAP_B - 1) / (1 + UMAP_A * square**UMAP_B)
+        push = push * (UMAP_NEGATIVES / at.n) * np.bincount(src, weight, minlength=size)[:, None]
+    pulled = np.column_stack([np.bincount(src, pull * apart[:, i], minlength=size) for i in (0, 1)])
+    return 4 * (pulled - push) if at.method == "tsne" else pulled - push, similar
+
+
+def _mover(at: Round) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    return lambda rows, edges: _move_block(rows, edges, at)
+
+
+def _move_block(rows: pd.DataFrame, edges: pd.DataFrame, at: Round) -> pd.DataFrame:
+    """The block's own points after this round's steps."""
+    own = rows["own"].to_numpy()
+    rows = pd.concat([rows[own].sort_values("col_pos"), rows[~own]])
+    size = int(own.sum())
+    place = pd.Index(rows["col_pos"])
+    links = (place.get_indexer(edges["src"]), place.get_indexer(edges["dst"]), edges["w"].to_numpy())
+    points = rows[["x", "y"]].to_numpy(copy=True)
+    speed, gain = rows[["vx", "vy"]].to_numpy(copy=True)[:size], rows[["gx", "gy"]].to_numpy(copy=True)[:size]
+    far = at.far[~np.isin(at.far[:, 0], place[:size])][:, 1:]
+    similar = rows["z"].to_numpy()[:size]
+    elsewhere = None if at.normaliser is None else max(at.normaliser - similar.sum(), 0)
+    if size == at.n:
+        elsewhere = 0.0
+    rate = max(at.n / EARLY_EXAGGERATION / 4, 50) if at.method == "tsne" else 0.1
+    for step in range(at.first_step, at.first_step + at.steps):
+        gradient, similar = _gradient(at, step, points, size, far, links, elsewhere)
+        gain = np.maximum(np.where(gradient * speed < 0, gain + 0.2, gain * 0.8), 0.01)
+        decay = 1 if at.method == "tsne" else 1 - step / UMAP_STEPS
+        speed = (0.5 if step < EARLY_STEPS else 0.8) * speed - rate * decay * gain * gradient
+        points[:size] += speed
+    out = rows[:size]
+    return pd.DataFrame({"col_pos": out["col_pos"], "block": out["block"], "x": points[:size, 0], "y": points[:size, 1],
+                         "vx": speed[:, 0], "vy": speed[:, 1], "gx": gain[:, 0], "gy": gain[:, 1], "z": similar})
+
+
+# --------------------------------------------------------------------------- rounds
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = wsession.scratch_path(df.sparkSession, "layout")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _start(points: DataFrame, n: int, spread: float) -> DataFrame:
+    """Two principal components of standard deviation ``spread``, in blocks of neighbours along the first."""
+    flat, _ = embed.pca(points.select("col_pos", F.col("coords").alias("features")), 2)
+    flat = flat.select("col_pos", F.col("coords")[0].alias("x"), F.coalesce(F.get("coords", F.lit(1)), F.lit(0.0)).alias("y"))
+    scale = spread / max(flat.agg(F.stddev_pop("x")).first()[0] or 0.0, 1e-12)
+    # Equal points would never part.
+    jitter = lambda axis: (F.pmod(F.xxhash64("col_pos", F.lit(axis)), F.lit(2001)) / 1000 - 1) * spread * 1e-2
+    flat = flat.select("col_pos", *[(F.col(c) * scale + jitter(c)).alias(c) for c in ("x", "y")])
+    blocks = flat.repartitionByRange(math.ceil(n / BLOCK_POINTS), "x", "y").withColumn("block", F.spark_partition_id())
+    zero, one = F.lit(0.0), F.lit(1.0)
+    return _stored(blocks.select("col_pos", "block", "x", "y", zero.alias("vx"), zero.alias("vy"), one.alias("gx"),
+                                 one.alias("gy"), zero.alias("z")))
+
+
+def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.0, k: int = 15,
+                 iterations: int | None = None) -> DataFrame:
+    """Layout of (col_pos, coords) points by 'tsne' or 'umap': returns (col_pos, dim1, dim2)."""
+    if n < 3:
+        return points.select("col_pos", F.rand(0).alias("dim1"), F.lit(0.0).alias("dim2"))
+    perplexity = min(perplexity, max(5, (n - 1) // 3))
+    near = min(n - 1, int(3 * perplexity) if method == "tsne" else k)
+    state = _start(points, n, 1e-4 if method == "tsne" else 5.0)
+    blocks = state.select("col_pos", "block")
+    edges = affinities(embed.knn_graph(points, near), n, method, min(perplexity, near), near)
+    edges = _stored(edges.join(blocks.withColumnRenamed("col_pos", "src"), "src"))
+    elsewhere = _stored(edges.select("block", F.col("dst").alias("col_pos")).distinct().join(blocks, ["col_pos", "block"], "left_anti"))
+    steps = iterations or (TSNE_STEPS if method == "tsne" else UMAP_STEPS)
+    one_block = n <= BLOCK_POINTS
+    each = steps if one_block else STEPS_PER_ROUND
+    normaliser = None
+    for first in range(0, steps, each):
+        far = np.zeros((0, 3))
+        if not one_block:
+            some = state.orderBy(F.xxhash64("col_pos", F.lit(first))).limit(FAR_POINTS)
+            far = some.select("col_pos", "x", "y").toPandas().to_numpy(dtype=float)
+        at = Round(method, first, min(each, steps - first), n, normaliser, far)
+        there = elsewhere.join(state.drop("block"), "col_pos").select(*state.columns, F.lit(False).alias("own"))
+        rows = state.withColumn("own", F.lit(True)).unionByName(there)
+        state = _stored(rows.groupBy("block").cogroup(edges.groupBy("block"))
+                        .applyInPandas(_mover(at), STATE))
+        if method == "tsne" and not one_block:
+            normaliser = state.agg(F.sum("z")).first()[0]
+    return state.select("col_pos", F.col("x").alias("dim1"), F.col("y").alias("dim2"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelab import session as wsession
-from widelab.operators import cluster, embed, layout, mlp, prep
+from widelab.operators import cluster, embed, layout, mlp, plane, prep
 from widelab.plans import common
 from widelab.plans.preparation import prepared
 from widelab.sources import sinks
@@ -105,6 +105,38 @@ def _prereduced(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def layout_quality(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Each layout's coordinates, and the share of every sample's nearest neighbours that it keeps."""
+    points = _prereduced(spark, data_dir)
+    path = common.out_dir(spark, "neighbours")
+    embed.knn_graph(points, k).select("col_pos", "neighbor").write.parquet(path)
+    near = spark.read.parquet(path)
+    n = points.count()
+    parts = []
+    for method in ("pca", "tsne", "umap"):
+        spots = sinks.write_parquet(embedding_table(spark, data_dir, method).select("col_pos", "dim1", "dim2"),
+                                    common.out_dir(spark, "layout"))
+        there = plane.nearest_in_plane(spots.select("col_pos", F.col("dim1").alias("x"), F.col("dim2").alias("y")), k)
+        both = near.join(there, ["col_pos", "neighbor"]).groupBy("col_pos").agg(F.count(F.lit(1)).alias("n_kept"))
+        kept = F.coalesce("n_kept", F.lit(0)) / F.lit(min(k, n - 1)) if n > 1 else F.lit(None).cast("double")
+        parts.append(spots.join(both, "col_pos", "left").select(F.lit(method).alias("method"), "col_pos", "dim1", "dim2", kept.alias("kept")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def latent_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained network's latent vector of every sample, and its place in a linear and in a UMAP projection of them."""
+    from widelab.plans.modelling import trained_network
+
+    p, net, _ = trained_network(spark, data_dir)
+    latent = sinks.write_parquet(mlp.apply_network(p.rows, net, p.classes, "latent").select("col_pos", "latent"),
+                                 common.out_dir(spark, "latent"))
+    flat, _ = embed.pca(latent, 2, vec="latent")
+    umap = layout.embed_layout(latent.select("col_pos", F.col("latent").alias("coords")), "umap", latent.count())
+    return (p.rows.select("col_pos", "label").join(latent, "col_pos").join(flat, "col_pos").join(umap, "col_pos")
+            .select("col_pos", "label", "latent", F.col("coords")[0].alias("pca1"), F.col("coords")[1].alias("pca2"),
+                    F.col("dim1").alias("umap1"), F.col("dim2").alias("umap2")))
+
+
 def neighbor_graph(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return embed.knn_graph(_prereduced(spark, data_dir), k)
 
