@@ -277,7 +277,7 @@ def test_network_trains_in_every_shard_by_batches(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "20")
     try:
-        res = mlp.train_network(fit, val, k, d, np.ones(k), epochs=6, batch=32, shards=4)
+        res = mlp.train_network(fit, val, k, d, np.ones(k), epochs=6, batch=32, shard_rows=80)
     finally:
         spark.conf.set(key, before)
     assert res.history[-1]["val_accuracy"] == 1.0

@@ -4,19 +4,20 @@ Architecture: linear d -> 256, ReLU, dropout, linear 256 -> 64, ReLU,
 linear 64 -> K, softmax; loss is class-weighted cross-entropy
 ``sum(w * nll) / sum(w)`` per batch.
 
-Training is data-parallel over a fixed number of hash shards.  Each epoch
+Training is data-parallel over hash shards of bounded size.  Each epoch
 broadcasts the current weights and Adam moments, every shard runs Adam over
 its own mini-batches in a pandas task (``applyInPandas`` over the shard
 key), and the returned states are averaged by row count on the driver,
 which only ever holds model-sized arrays.  Validation loss and accuracy are
 sums aggregated on the executors.  Early stopping keeps the best epoch's
-weights.  Shards, initialisation and per-(epoch, shard) seeds are fixed, so
-a rerun gives the same history.
+weights.  Shards follow from the number of rows, and initialisation and
+per-(epoch, shard) seeds are fixed, so a rerun gives the same history.
 """
 
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,8 +30,8 @@ from widelab.operators import sampling
 
 HIDDEN = 256
 LATENT = 64
-#: Tasks that train at once, at every size of the data; part of the result, like the seed.
-SHARDS = 4
+#: Training rows that one task takes; more rows train in more tasks at once.
+SHARD_ROWS = 16_384
 
 
 @dataclass
@@ -253,19 +254,20 @@ def _val_metrics(outs) -> tuple[float, float]:
 def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight: np.ndarray,
                   hidden: int = HIDDEN, latent: int = LATENT, dropout: float = 0.25, epochs: int = 120,
                   batch: int = 128, lr: float = 1e-3, patience: int = 15, min_delta: float = 1e-5,
-                  seed: int = sampling.DEFAULT_SEED, shards: int = SHARDS) -> TrainResult:
+                  seed: int = sampling.DEFAULT_SEED, shard_rows: int = SHARD_ROWS) -> TrainResult:
     """Data-parallel training with per-epoch averaging and early stopping.
 
     ``train`` and ``val`` have (col_pos, class_idx, features).  Rows of both
-    are dealt to ``shards`` tasks, which read them in Arrow batches; each
-    takes its part of every ``batch``, so an epoch has as many steps as in
-    one task.  The driver holds one model state per shard.  Each epoch is
+    are dealt to tasks of about ``shard_rows`` training rows, which read them in
+    Arrow batches and take an Adam step for every ``batch`` rows.  Up to that
+    many rows this is training in one sequence.  The driver averages the model
+    states, one per shard.  Each epoch is
     one Spark job: the shards' Adam passes from the current weights, and the
     validation sums of those same weights (which closes the previous
     epoch's history row).  The last epoch's validation takes one more job.
     """
     sc = train.sparkSession.sparkContext
-    share = max(1, batch // shards)
+    shards = max(1, math.ceil(train.count() / shard_rows))
     net = init_network(d, k, seed, hidden, latent)
     state = _zero_state(net)
     fit_shard = F.pmod(sampling.draw_hash("col_pos", seed, "shard"), F.lit(shards)).cast("int")
@@ -281,7 +283,7 @@ def train_network(train: DataFrame, val: DataFrame, k: int, d: int, class_weight
     stopped = False
     for epoch in range(1, epochs + 1):
         bnet, bstate = sc.broadcast(net.to_bytes()), sc.broadcast(state)
-        run = _epoch_pass(bnet, bstate, wc, share, lr, dropout, seed, epoch, step)
+        run = _epoch_pass(bnet, bstate, wc, batch, lr, dropout, seed, epoch, step)
         job = data if pending is not None else data.where(F.col("role") == "fit")
         outs = job.groupBy("role", "shard").applyInPandas(run, _PASS_SCHEMA).collect()
         bnet.unpersist()

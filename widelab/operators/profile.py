@@ -123,14 +123,17 @@ def value_histogram(labelled: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
 
 
 def feature_missing_profile(expression: DataFrame) -> DataFrame:
-    """Per cleaned feature over the whole raw matrix: cells, NULL/NaN, infinities."""
-    v = F.col("value").cast("double")
-    named = (expression.select(ids.clean_feature_name("gene_id").alias("feature"), v.alias("v"))
-             .where(ids.usable_feature("feature")))
-    agg = named.groupBy("feature").agg(
+    """Per cleaned feature over the whole raw matrix: cells, NULL/NaN, infinities.
+
+    Cells are counted by raw id first, so names are cleaned once per feature row.
+    """
+    v = F.col("value")
+    raw = expression.groupBy("gene_id").agg(
         F.count(F.lit(1)).alias("n_cells"),
-        F.count_if(F.col("v").isNull() | F.isnan("v")).alias("n_null"),
-        F.count_if(F.abs("v") == F.lit(float("inf"))).alias("n_inf"))
+        F.count_if(v.isNull() | F.isnan(v)).alias("n_null"),
+        F.count_if(F.abs(v) == F.lit(float("inf"))).alias("n_inf"))
+    agg = (raw.withColumn("feature", ids.clean_feature_name("gene_id")).where(ids.usable_feature("feature"))
+           .groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n_cells", "n_null", "n_inf")]))
     return (agg.withColumn("missing_fraction", (F.col("n_null") + F.col("n_inf")) / F.col("n_cells"))
             .orderBy(F.desc("missing_fraction"), F.asc("feature")))
 
@@ -140,12 +143,14 @@ def approx_feature_medians(expression: DataFrame, relative_error: float = 1e-4)
 
     ``percentile_approx`` keeps a mergeable quantile sketch per feature, so a
     probe repeated over a tenth of the rows is summarised map-side.  Its rank
-    error is at most ``relative_error * n``.
+    error is at most ``relative_error * n``.  The distinct raw ids, bounded by
+    the feature rows, are cleaned once and broadcast.
     """
     accuracy = int(round(1.0 / relative_error))
-    named = (expression.select(ids.clean_feature_name("gene_id").alias("feature"),
-                               ids.nullify_nonfinite("value").alias("v"))
-             .where(ids.usable_feature("feature") & F.col("v").isNotNull()))
+    names = (expression.select("gene_id").distinct().persist()
+             .withColumn("feature", ids.clean_feature_name("gene_id")).where(ids.usable_feature("feature")))
+    named = (expression.select("gene_id", ids.nullify_nonfinite("value").alias("v")).where(F.col("v").isNotNull())
+             .join(F.broadcast(names), "gene_id"))
     return named.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.percentile_approx("v", 0.5, accuracy).alias("approx_median"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 import hashlib
 import json
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
@@ -81,11 +83,18 @@ def score(spark: SparkSession, p: prep.Prepared, name: str, rows: DataFrame) ->
     return M.CLASSIFIERS[name].predict(fitted(spark, p, name), rows, p.classes)
 
 
+def _at_once(fit: Callable[[str], Any], names: Iterable[str]) -> dict[str, Any]:
+    """Fits of several models side by side: one alone leaves executors idle between its many small jobs."""
+    names = list(names)
+    with ThreadPoolExecutor(max(1, len(names))) as pool:
+        return dict(zip(names, pool.map(fit, names)))
+
+
 def fit_and_score(p: prep.Prepared, classifiers: Mapping[str, M.Classifier]) -> DataFrame:
     """Test-row scores of any named classifiers, fitted on the training rows; the models are not kept."""
     train, test = _train(p), _test(p)
-    parts = [c.predict(c.fit(train, p.classes), test, p.classes).withColumn("model", F.lit(name))
-             for name, c in classifiers.items()]
+    models = _at_once(lambda name: classifiers[name].fit(train, p.classes), classifiers)
+    parts = [c.predict(models[name], test, p.classes).withColumn("model", F.lit(name)) for name, c in classifiers.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -116,6 +125,7 @@ def train_and_score_models(spark: SparkSession, data_dir: str, **params) -> Data
     """Baseline, L2, L1 one-vs-rest and forest scores of every test row; ``params`` are those of ``prepared``."""
     p = prepared(spark, data_dir, **params)
     test = _test(p)
+    _at_once(lambda name: fitted(spark, p, name), MODEL_NAMES)
     parts = [score(spark, p, name, test).withColumn("model", F.lit(name)) for name in MODEL_NAMES]
     out = parts[0]
     for part in parts[1:]:
