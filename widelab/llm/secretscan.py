@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from widelab.llm.store import stored
-from widelab.session import is_complete, store_root
+from widelab.session import is_complete
 
 
 @dataclass(frozen=True)
@@ -79,22 +79,20 @@ def scan(documents: DataFrame, text: str = "text", ledger: DataFrame | None = No
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(FINDING))), new
 
 
-def scan_with_ledger(documents: DataFrame, path: str, text: str = "text") -> DataFrame:
+def scan_with_ledger(documents: DataFrame, path: str | None, text: str = "text") -> DataFrame:
     """Documents with ``blob`` and ``findings``; the ledger at ``path`` is read and gains what it lacked.
 
-    Jobs that run at once may both scan and add a text; it counts once.
+    Jobs that run at once may both scan and add a text; it counts once.  Without
+    a path every distinct text is scanned.
     """
+    if path is None:
+        return scan(documents, text)[0]
     spark = documents.sparkSession
     found, new = scan(documents, text, spark.read.parquet(path) if is_complete(spark, path) else None)
     new.write.mode("append").parquet(path)
     return found
 
 
-def shared_ledger(spark: SparkSession) -> str:
-    """Where the jobs of a session's shared folder keep their ledger."""
-    return f"{store_root(spark).rstrip('/')}/secret-ledger"
-
-
 def redact(text: Column, findings: Column) -> Column:
     """The text with each found span replaced by its kind in brackets; overlapping spans are replaced once."""
     step = lambda state, f: F.when(f["start"] >= state["at"], F.struct(
@@ -106,9 +104,9 @@ def redact(text: Column, findings: Column) -> Column:
     return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(findings, start, step, finish))
 
 
-def document_secrets(documents: DataFrame) -> DataFrame:
-    """Counts and spans of the secrets in every document; texts in the shared ledger are not scanned again."""
-    found = scan_with_ledger(documents.select("doc_id", "text"), shared_ledger(documents.sparkSession))
+def document_secrets(documents: DataFrame, ledger: str | None = None) -> DataFrame:
+    """Counts and spans of the secrets in every document; texts in the ledger at that path are not scanned again."""
+    found = scan_with_ledger(documents.select("doc_id", "text"), ledger)
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
