@@ -29,10 +29,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with each secret replaced by its kind."""
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """All documents, with each secret replaced by its kind; texts in the ledger at that path are not scanned again."""
     whole = docs.select("text", F.struct("*").alias("document"))  # whatever the other columns' names
-    found = secretscan.scan_with_ledger(whole, secretscan.shared_ledger(spark))
+    found = secretscan.scan_with_ledger(whole, ledger)
     clean = found.withColumn("clean", secretscan.redact(F.col("text"), F.col("findings")))
     new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
