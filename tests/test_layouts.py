@@ -60,3 +60,27 @@ def test_quality_is_that_of_the_returned_coordinates(spark, study):
         rows = rows.sort_values("col_pos")
         there = nearest(rows["col_pos"].to_numpy(), rows[["dim1", "dim2"]].to_numpy(), 15)
         assert rows["kept"].tolist() == pytest.approx([len(wanted[i] & there[i]) / 15 for i in rows["col_pos"]])
+
+
+def test_places_on_a_map(spark):
+    """Points of three groups land among their own landmarks, each for itself and without moving any."""
+    draw = np.random.default_rng(7)
+    group = np.arange(120) % 3
+    coords = draw.normal(size=(120, 6)) + 8 * np.eye(6)[group]
+    corner = np.array([[0, 0], [50, 0], [0, 50]])
+    known = [(i, coords[i].tolist(), *(corner[group[i]] + draw.normal(size=2)).tolist()) for i in range(60)]
+    landmarks = spark.createDataFrame(known, "col_pos long, coords array<double>, dim1 double, dim2 double")
+    others = spark.createDataFrame([(i, coords[i].tolist()) for i in range(60, 120)], "col_pos long, coords array<double>")
+    found = {r["col_pos"]: (r["dim1"], r["dim2"]) for r in layout.place_on_map(others, landmarks).collect()}
+    assert found.keys() == set(range(60, 120))
+    assert all(np.linalg.norm(corner[group[i]] - at) < 4 for i, at in found.items())
+    alone = layout.place_on_map(others.where("col_pos = 77"), landmarks).first()
+    assert (alone["dim1"], alone["dim2"]) == pytest.approx(found[77])
+
+
+def test_landmark_map(spark, study):
+    rows = embedding.landmark_map(spark, study, landmarks=24).collect()
+    assert len({r["col_pos"] for r in rows}) == len(rows) == 60
+    drawn = [r["label"] for r in rows if r["landmark"]]
+    assert {c: drawn.count(c) for c in set(drawn)} == {"AAC": 6, "BBC": 6, "CCC": 8, "DDC": 4}
+    assert np.isfinite([(r["dim1"], r["dim2"]) for r in rows]).all()

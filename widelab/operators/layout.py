@@ -234,3 +234,43 @@ def embed_layout(points: DataFrame, method: str, n: int, perplexity: float = 30.
         if method == "tsne" and not one_block:
             normaliser = state.agg(F.sum("z")).first()[0]
     return state.select("col_pos", F.col("x").alias("dim1"), F.col("y").alias("dim2"))
+
+
+# --------------------------------------------------------------------------- more points on a finished layout
+
+def _middles(spots: np.ndarray, weights: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """The point of least weighted distance to each row's spots (rows x spots x 2); unlike a mean it keeps to the majority."""
+    at = (spots * weights[:, :, None]).sum(1) / weights.sum(1)[:, None]
+    for _ in range(rounds):
+        pull = weights / np.maximum(np.linalg.norm(spots - at[:, None], axis=2), 1e-9)
+        at = (spots * pull[:, :, None]).sum(1) / pull.sum(1)[:, None]
+    return at
+
+
+def place_on_map(points: DataFrame, landmarks: DataFrame, k: int = 15) -> DataFrame:
+    """Add dim1 and dim2 to ``points`` (with coords): the middle of the spots of the ``k`` nearest landmarks.
+
+    ``landmarks`` (col_pos, coords, dim1, dim2) are a sample of stated size, which
+    every task gets whole.  A point's place depends on them alone.
+    """
+    known = landmarks.select("col_pos", "coords", "dim1", "dim2").toPandas().sort_values("col_pos")
+    spots = known[["dim1", "dim2"]].to_numpy()
+    shared = points.sparkSession.sparkContext.broadcast((np.stack(known["coords"].to_numpy()), spots)) if len(known) else None
+    schema = points.drop("coords").schema.add("dim1", "double").add("dim2", "double")
+
+    def place(batches):
+        there, spots = shared.value
+        near = min(k, len(there))
+        for whole in batches:
+            for start in range(0, len(whole), FAR_POINTS):
+                rows = whole.iloc[start:start + FAR_POINTS]
+                here = np.stack(rows["coords"].to_numpy())
+                square = (here**2).sum(1)[:, None] + (there**2).sum(1) - 2 * here @ there.T
+                nearest = np.argsort(square, axis=1, kind="stable")[:, :near]
+                distance = np.sqrt(np.maximum(np.take_along_axis(square, nearest, axis=1), 0))
+                beyond = distance - distance[:, :1]
+                weights = np.exp(-beyond / np.maximum(beyond.mean(1, keepdims=True), 1e-12))
+                at = _middles(spots[nearest], weights)
+                yield rows.drop(columns="coords").assign(dim1=at[:, 0], dim2=at[:, 1])
+
+    return points.mapInPandas(place, schema)

@@ -9,24 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widelab import session as wsession
-from widelab.operators import cluster, embed, layout, mlp, plane, prep
+from widelab.operators import cluster, embed, layout, mlp, plane, prep, sampling
 from widelab.plans import common
 from widelab.plans.preparation import prepared
 from widelab.sources import sinks
 
 KMEANS_STARTS = 20
 PCA_SPACE_COMPONENTS = 20
+LANDMARKS = 3000
 
 
 def eda_rows(spark: SparkSession, data_dir: str, top_n: int = 3000,
-             max_missing: float = 0.2) -> tuple[DataFrame, list[str]]:
-    """Exploration rows as vectors, features in ascending name order.
+             max_missing: float = 0.2, **cohort) -> tuple[DataFrame, list[str]]:
+    """Exploration rows as vectors, features in ascending name order; ``cohort`` as in ``common.labelled_matrix``.
 
     Stored once per labelled matrix and parameter set (with the feature
     names beside them), so every projection, clustering and layout job reads
     the same rows without refitting them.
     """
-    labelled = common.labelled_matrix(spark, data_dir)
+    labelled = common.labelled_matrix(spark, data_dir, **cohort)
     key = json.dumps({"src": sorted(labelled.inputFiles()), "top_n": top_n, "miss": max_missing},
                      sort_keys=True)
     root = f"{wsession.store_root(spark).rstrip('/')}/widelab-eda/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
@@ -97,9 +98,9 @@ def umap_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_table(spark, data_dir, "umap")
 
 
-def _prereduced(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, names = eda_rows(spark, data_dir)
-    pts = embed.prereduce(rows, rows.count(), len(names))
+def _prereduced(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("col_pos",), **cohort) -> DataFrame:
+    rows, names = eda_rows(spark, data_dir, **cohort)
+    pts = embed.prereduce(rows, rows.count(), len(names), keep=keep)
     out = common.out_dir(spark, "prereduced")
     pts.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -123,6 +124,19 @@ def layout_quality(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def landmark_map(spark: SparkSession, data_dir: str, method: str = "umap", landmarks: int | None = None) -> DataFrame:
+    """A layout of a class-proportional sample (half of the samples, 3,000 at most), and every other sample's place on it."""
+    points = _prereduced(spark, data_dir, ("col_pos", "label"), cap=None)
+    size = landmarks or min(LANDMARKS, -(-points.count() // 2))
+    drawn = sinks.write_parquet(sampling.proportional_sample(points, size), common.out_dir(spark, "landmarks"))
+    spots = layout.embed_layout(drawn.select("col_pos", "coords"), _METHODS[method.strip().lower()], drawn.count())
+    known = sinks.write_parquet(drawn.join(spots, "col_pos"), common.out_dir(spark, "landmark-spots"))
+    others = points.join(F.broadcast(known.select("col_pos")), "col_pos", "left_anti")
+    columns = ["col_pos", "label", "landmark", "dim1", "dim2"]
+    return (known.withColumn("landmark", F.lit(True)).select(columns)
+            .unionByName(layout.place_on_map(others, known).withColumn("landmark", F.lit(False)).select(columns)))
+
+
 def latent_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained network's latent vector of every sample, and its place in a linear and in a UMAP projection of them."""
     from widelab.plans.modelling import trained_network
