@@ -80,6 +80,17 @@ def test_matrix_cells_only_chosen_columns(spark, files):
     assert len(cells) == 8
 
 
+def test_matrix_in_parts_reads_like_one_file(spark, files, tmp_path):
+    lines = MATRIX.split("\n")
+    for number, part in enumerate([[], lines[:1], lines[1:2], lines[2:]]):  # Spark lists larger files first
+        with gzip.open(tmp_path / f"part-{number}.gz", "wt") as fh:
+            fh.writelines(line + "\n" for line in part)
+    whole, parts = (_cells(spark, path) for path in (files[0], str(tmp_path)))
+    assert {k: str(v) for k, v in parts.items()} == {k: str(v) for k, v in whole.items()}  # NaN equals no NaN
+    columns = [delimited.read_matrix_header(spark, path).select("col_pos", "sample_col").collect() for path in (files[0], str(tmp_path))]
+    assert columns[0] == columns[1]
+
+
 def test_header_with_one_field_is_an_error(spark):
     root = tempfile.mkdtemp(prefix="widelab-src-")
     path = os.path.join(root, "bad.tsv")

@@ -10,12 +10,15 @@ The matrix is read as text lines, never with one Spark column per sample:
 each line is split into an array, and only the chosen sample positions are
 picked from it before exploding, so the width of the file never becomes
 schema width and unchosen columns never become rows.  Gzip files do not
-split, so the lines are repartitioned by a hash right after the read.
+split, so the lines are repartitioned by a hash right after the read.  A large
+matrix may come as a folder of parts, whose names give their order; only the
+first has the header line, and all are read in parallel.
 """
 
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,9 +40,10 @@ def read_matrix_header(spark: SparkSession, path: str, sep: str = "\t", base: in
 
     The first field names the feature column; sample positions start at ``base``.
     A header with fewer than two fields is an error.  Only the first line
-    is read (the first line of a single file is the start of its first split).
+    is read, of the first part that has any.
     """
-    first = spark.read.text(path).limit(1)
+    parts = (spark.read.text(unquote(name)).limit(1) for name in sorted(spark.read.text(path).inputFiles()))
+    first = next((part for part in parts if not part.isEmpty()), spark.createDataFrame([], "value string"))
     fields = first.select(F.posexplode(F.split("value", sep, -1)).alias("i", "sample_col"))
     header = fields.where(F.col("i") >= 1).select((F.col("i") - 1 + F.lit(base)).cast("long").alias("col_pos"),
                                                   "sample_col")
@@ -59,12 +63,13 @@ def read_matrix_cells(spark: SparkSession, path: str, chosen: list[int] | None =
     line's order among feature lines; it is ranked over line ids only (one
     row per feature line, bounded by the feature count).
     """
-    lines = spark.read.text(path).withColumn("line_id", F.monotonically_increasing_id())
-    header_id = lines.agg(F.min("line_id")).first()[0]
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("part"),
+                                         F.monotonically_increasing_id().alias("line_id"))
+    header_id = lines.agg(F.min_by("line_id", F.struct("part", "line_id"))).first()[0]
     body = lines.where(F.col("line_id") != F.lit(header_id))
-    order = Window.orderBy("line_id")
-    positions = body.select("line_id").withColumn(
-        "feature_pos", (F.row_number().over(order) - 1 + F.lit(base)).cast("int"))
+    order = Window.orderBy("part", "line_id")
+    positions = body.select("part", "line_id").withColumn(
+        "feature_pos", (F.row_number().over(order) - 1 + F.lit(base)).cast("int")).drop("part")
     parts = min_partitions or spark.sparkContext.defaultParallelism
     body = body.repartition(max(1, parts), "line_id")
     arr = F.split("value", sep, -1)
