@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from widelab.functions import pvalues
-from widelab.operators import outcome
+from widelab.operators import cohort, outcome
+from widelab.plans import findings, ingest
+from widelab.sources import tables
 
 
 def selected(p_values, rate=0.05):
@@ -112,3 +114,46 @@ def test_tissue_changes(spark):
         n, mean, t, chosen = found[r["label"], r["feature"]]
         assert (r["n_pairs"], r["mean_change"], r["significant"]) == (n, pytest.approx(-mean), chosen)
         assert r["t"] == (None if t is None else pytest.approx(-t))
+
+
+@pytest.fixture(scope="module")
+def parts(spark, sf001):
+    """Labelled header columns, and the matrix by column and cleaned name, both through pandas."""
+    header = ingest.label_samples(spark, sf001).join(ingest.sample_type(spark, sf001).select("col_pos", "sample_type"), "col_pos")
+    names = ingest.clean_feature_name(spark, sf001).toPandas().drop_duplicates(["feature_pos", "gene_id"])
+    cells = tables.expression(spark, sf001).toPandas().merge(names, on=["feature_pos", "gene_id"])
+    cells = cells[cells["feature"].notna() & ~cells["feature"].isin(["", "?"])]
+    table = cells.astype({"value": float}).pivot_table(index="col_pos", columns="feature", values="value", aggfunc="mean")
+    return header.toPandas().sort_values("col_pos"), table
+
+
+def test_tissue_job(spark, sf001, parts):
+    header, table = parts
+    wanted = {}
+    for (_, label), columns in header.groupby(["subject_id", "label"]):
+        first = columns.drop_duplicates("sample_type").set_index("sample_type")["col_pos"]
+        if {"01", "11"} <= set(first.index):
+            tumour, normal = table.loc[first["01"]], table.loc[first["11"]]
+            usable = np.isfinite(tumour) & np.isfinite(normal) & (tumour > -1) & (normal > -1)
+            for feature, change in (np.log2(tumour[usable] + 1) - np.log2(normal[usable] + 1)).items():
+                wanted.setdefault((label, feature), []).append(change)
+    found = {(r["label"], r["feature"]): r for r in findings.tumour_normal_changes(spark, sf001).collect()}
+    assert found.keys() == wanted.keys() and wanted
+    assert all((found[k]["n_pairs"], found[k]["mean_change"]) == (len(v), pytest.approx(np.mean(v), abs=1e-9)) for k, v in wanted.items())
+
+
+def test_survival_job(spark, sf001, parts):
+    header, table = parts
+    records = cohort.subject_labels(tables.clinical(spark, sf001), keep=None).toPandas().set_index("subject_id")
+    samples = header[header["sample_type"] == "01"].drop_duplicates("subject_id").join(
+        records[["os_days", "os_event"]], on="subject_id").dropna(subset=["os_days", "os_event"])
+    found = {(r["label"], r["feature"]): tuple(r)[2:7] for r in findings.survival_markers(spark, sf001).collect()}
+    n_wanted = 0
+    for label, rows in samples.groupby("label"):
+        values = table.reindex(rows["col_pos"])
+        for feature in table.columns:
+            kept = [(v, d, e) for v, d, e in zip(values[feature], rows["os_days"], rows["os_event"]) if np.isfinite(v)]
+            if kept:
+                n_wanted += 1
+                assert found[label, feature] == pytest.approx(log_rank(kept), abs=1e-6), (label, feature)
+    assert len(found) == n_wanted > 0
