@@ -74,7 +74,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     # A pair meets at each masked bit that covers its difference; the first such place reports it.
     here = (f"CASE WHEN {at} < 32 THEN {low} = shiftleft(1L, cast({at} as int)) OR ({low} = 0 AND {at} = 0) "
             f"ELSE bit_count({low}) > 1 AND ({high} = shiftleft(1L, cast({at} as int) - 32) OR ({high} = 0 AND {at} = 32)) END")
-    return (left.join(right, "signature").where(F.expr(f"a < b AND bit_count{diff} <= 2 AND {here}")).select("a", "b"))
+    # Spark sizes the signatures like the fingerprints, 64 times too small, and would broadcast them.
+    return (left.join(right.hint("merge"), "signature").where(F.expr(f"a < b AND bit_count{diff} <= 2 AND {here}")).select("a", "b"))
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text",
