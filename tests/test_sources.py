@@ -117,3 +117,13 @@ def test_csv_and_json_sinks_round_trip(spark):
         assert sorted(first, key=str) == sorted(df.collect(), key=str)
         again = write(df.where(F.col("item") != "a"), os.path.join(root, write.__name__))
         assert again.count() == 2
+
+
+@pytest.mark.parametrize("chosen", [None, [0, 2]])
+def test_matrix_lines_are_not_split_for_every_cell(spark, tmp_path, chosen):
+    (tmp_path / "m.tsv").write_text("gene_id\tA\tB\tC\nG1\t1\t2\t3\nG2\t4\t\t6\n")
+    cells = delimited.read_matrix_cells(spark, str(tmp_path / "m.tsv"), chosen)
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    per_cell, explode, _ = plan.partition("Generate")
+    assert explode and "split(" not in per_cell
+    assert cells.count() == 2 * len(chosen or "ABC")

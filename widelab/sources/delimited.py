@@ -72,21 +72,19 @@ def read_matrix_cells(spark: SparkSession, path: str, chosen: list[int] | None =
         "feature_pos", (F.row_number().over(order) - 1 + F.lit(base)).cast("int")).drop("part")
     parts = min_partitions or spark.sparkContext.defaultParallelism
     body = body.repartition(max(1, parts), "line_id")
-    arr = F.split("value", sep, -1)
+    # Lines are split in a step of their own: what stands beside an explode is worked out for every cell.
+    body = body.select("line_id", F.split("value", sep, -1).alias("fields"))
     if chosen is None:
-        picked = F.slice(arr, 2, F.size(arr) - 1)
-        with_pos = F.posexplode(picked).alias("col_pos", "tok")
-        shift = F.lit(base)
+        picked, one_row_each = F.expr("slice(fields, 2, size(fields) - 1)"), lambda c: F.posexplode(c).alias("col_pos", "tok")
     else:
         wanted = F.from_json(F.lit(json.dumps([int(c) - base for c in chosen])), "array<int>")
-        pairs = F.transform(wanted, lambda c: F.struct(c.cast("long").alias("col_pos"),
-                                                       F.get(arr, c + 1).alias("tok")))
-        with_pos = F.inline(pairs)
-        shift = F.lit(base)
-    exploded = body.select("line_id", F.get(arr, 0).alias("gene_id"), with_pos)
+        picked = F.transform(wanted, lambda c: F.struct(c.cast("long").alias("col_pos"), F.get("fields", c + 1).alias("tok")))
+        one_row_each = F.inline
+    exploded = (body.select("line_id", F.get("fields", F.lit(0)).alias("gene_id"), picked.alias("picked"))
+                .select("line_id", "gene_id", one_row_each(F.col("picked"))))
     tok = F.trim(F.col("tok"))
     value = F.when(tok.isin(NA_TOKENS) | tok.isNull(), F.lit(None)).otherwise(F.expr("try_cast(trim(tok) AS float)"))
-    cells = exploded.select("line_id", "gene_id", (F.col("col_pos") + shift).cast("long").alias("col_pos"),
+    cells = exploded.select("line_id", "gene_id", (F.col("col_pos") + F.lit(base)).cast("long").alias("col_pos"),
                             value.cast("float").alias("value"))
     return (cells.join(F.broadcast(positions), "line_id")
             .select("gene_id", "feature_pos", "col_pos", "value"))
