@@ -357,3 +357,11 @@ def test_sampled_silhouette_exact_when_all_sampled(spark):
     est = cluster.sampled_silhouette(df, "g", "pid", "cl", "vec", sample=100).first()
     assert est["n_sampled"] == 30
     assert est["silhouette_estimate"] == pytest.approx(_brute_silhouette(x, labels))
+
+
+def test_network_training_keeps_no_broadcast_on_the_driver(spark, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda sc, value: sent.append(broadcast(sc, value)) or sent[-1])
+    rows = spark.createDataFrame([(i, i % 2, [float(i % 2), 1.0]) for i in range(20)], "col_pos long, class_idx int, features array<double>")
+    mlp.train_network(rows, rows, 2, 2, np.ones(2), hidden=4, latent=2, epochs=2)
+    assert len(sent) == 5 and not any(b._jbroadcast.isValid() for b in sent)
