@@ -359,6 +359,14 @@ def test_sampled_silhouette_exact_when_all_sampled(spark):
     assert est["silhouette_estimate"] == pytest.approx(_brute_silhouette(x, labels))
 
 
+def test_fitting_uses_all_cores_once_partitions_are_worth_it():
+    from widelab.operators import models
+
+    assert models.fit_partitions(5000, 2000, cores=12) == 12
+    assert models.fit_partitions(100, 50, cores=12) == 1
+    assert models.fit_partitions(500_000, 2000, cores=12) == 120
+
+
 def test_network_training_keeps_no_broadcast_on_the_driver(spark, monkeypatch):
     sent, broadcast = [], type(spark.sparkContext).broadcast
     monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda sc, value: sent.append(broadcast(sc, value)) or sent[-1])
