@@ -91,11 +91,12 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
                             fingerprint_column(F.col(text), words_per_shingle).alias("fp")), "fingerprints")
     prints = stored(rows.groupBy("fp").agg(F.min("key").alias("least")), "distinct-fingerprints")
     groups = connected_components(close_pairs(prints.select("fp")))
-    named = (prints.join(groups, prints["fp"] == groups["node"], "left")
+    # These tables grow with the corpus: below Spark's size limit each would pass through the driver as a broadcast.
+    named = (prints.join(groups.hint("merge"), prints["fp"] == groups["node"], "left")
              .select("fp", "least", F.coalesce("component", "fp").alias("group")))
     names = named.groupBy("group").agg(F.min("least").alias("component_id"))
-    by_print = named.join(names, "group").select("fp", "group", "component_id")
-    return rows.join(by_print, "fp").select(F.col("key").alias(key), "text_hash", "fp", "group", "component_id")
+    by_print = named.join(names.hint("merge"), "group").select("fp", "group", "component_id")
+    return rows.join(by_print.hint("merge"), "fp").select(F.col("key").alias(key), "text_hash", "fp", "group", "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,7 +106,7 @@ def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text")
             .select("kept.*"))
     same = df[key].eqNullSafe(kept["key"]) & (F.xxhash64(df[text]) == kept["text_hash"])
     # Whole repeated rows can't be told apart, so one row is taken for each key and text.
-    return df.join(kept, same, "left_semi").dropDuplicates([key, text])
+    return df.join(kept.hint("merge"), same, "left_semi").dropDuplicates([key, text])
 
 
 def document_fingerprints(documents: DataFrame) -> DataFrame:

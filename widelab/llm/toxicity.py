@@ -31,9 +31,8 @@ DISCOUNT = 0.75
 MARGIN = 2.0
 ROWS_PER_CLASS = 6000
 _PAD = "\x02"
-_KEPT_WORDS = 600_000
-_KEPT_GRAMS = 1_000_000
-_TEXTS_AT_ONCE = 2000
+_TEXTS_AT_ONCE = 1000
+_WORDS_AT_ONCE = 40_000
 
 
 def _words(texts: pa.Array) -> pa.Array:
@@ -46,33 +45,67 @@ def _grams(word: str) -> Iterator[str]:
     return (padded[i:i + ORDER] for i in range(len(padded) - ORDER + 1))
 
 
+def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the n-grams of all words, one column each, and where each word's n-grams begin."""
+    edge = _PAD * (ORDER - 1)
+    points = np.frombuffer((edge + f"{_PAD}{edge}".join(words) + _PAD).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
+    begins = np.cumsum(counts) - counts
+    places = np.arange(counts.sum()) + np.repeat(np.arange(len(words)) * (ORDER - 1), counts)
+    return np.stack([points[places + i] for i in range(ORDER)]), begins
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two, the second a code point or a smaller position; negative if the first is."""
+    return (first << 21) | second
+
+
+def _position(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted table; -1 if it does not."""
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
+
+
 class WordRatios:
-    """Sum over a word's characters of log p(toxic) - log p(ordinary)."""
+    """Sum over a word's characters of log p(toxic) - log p(ordinary).
+
+    Both tables are sorted arrays, so a copy in every task stays small.
+    """
 
     def __init__(self, grams: dict[str, float], contexts: dict[str, float]):
-        self._grams, self._contexts = grams, contexts
-        self._words: dict[str, float] = {}
-
-    def __getstate__(self):
-        return {"_grams": self._grams, "_contexts": self._contexts, "_words": {}}
-
-    def _ratio(self, word: str) -> float:
-        found = self._words.get(word)
-        if found is None:
-            found = 0.0
-            for gram in _grams(word):
-                seen = self._grams.get(gram)
-                found += self._contexts.get(gram[:-1], 0.0) if seen is None else seen
-            self._words[word] = found
-        return found
+        """``contexts`` names the first characters of every key of ``grams``."""
+        self._pairs = self._contexts = self._grams = None
+        if not grams:
+            return
+        points = lambda keys: np.frombuffer("".join(keys).encode("utf-32-le"), dtype="<u4").astype(np.int64).reshape(len(keys), -1).T
+        a, b, c, d = points(contexts)
+        self._pairs = np.unique(np.concatenate([_pair(a, b), _pair(c, d)]))
+        keys = self._context_keys(a, b, c, d)
+        order = np.argsort(keys)
+        self._contexts, self._context_ratios = keys[order], np.array(list(contexts.values()))[order]
+        a, b, c, d, e = points(grams)
+        keys = _pair(_position(self._contexts, self._context_keys(a, b, c, d)), e)
+        order = np.argsort(keys)
+        self._grams, self._gram_ratios = keys[order], np.array(list(grams.values()))[order]
+
+    def _context_keys(self, a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+        return (_position(self._pairs, _pair(a, b)) << 32) | _position(self._pairs, _pair(c, d))
+
+    def _of_words(self, words: list[str]) -> np.ndarray:
+        if self._grams is None:
+            return np.zeros(len(words))
+        (a, b, c, d, e), begins = _windows(words)
+        context = _position(self._contexts, self._context_keys(a, b, c, d))
+        gram = _position(self._grams, _pair(context, e))
+        unseen = np.where(context < 0, 0.0, self._context_ratios[context])
+        return np.add.reduceat(np.where(gram < 0, unseen, self._gram_ratios[gram]), begins)
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: the difference above the margin by words and by the root of the words; 0 for no words."""
-        if len(self._words) > _KEPT_WORDS:
-            self._words.clear()
         lists = _words(texts)
         coded = lists.flatten().dictionary_encode()
-        ratios = np.fromiter(map(self._ratio, coded.dictionary.to_pylist()), dtype=float, count=len(coded.dictionary))
+        ratios = np.concatenate([np.zeros(0), *(self._of_words(coded.dictionary.slice(at, _WORDS_AT_ONCE).to_pylist())
+                                                for at in range(0, len(coded.dictionary), _WORDS_AT_ONCE))])
         ratios = np.maximum(ratios - MARGIN, 0)
         total = np.append(0.0, np.cumsum(ratios[coded.indices.to_numpy()]))
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
@@ -81,29 +114,27 @@ class WordRatios:
         return np.column_stack([difference / words, difference / np.sqrt(words)])
 
 
+def _distinct_grams(words: list[str]) -> list[str]:
+    grams, _ = _windows(words)
+    a, b, c, d, e = grams
+    start, end = _pair(a, b), _pair(_pair(c, d), e)
+    order = np.lexsort((end, start))
+    start, end = start[order], end[order]
+    first = np.append(True, (start[1:] != start[:-1]) | (end[1:] != end[:-1]))
+    joined = grams[:, order[first]].T.astype("<u4").tobytes().decode("utf-32-le")
+    return [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+
+
 def _corpus_endings(documents: DataFrame) -> DataFrame:
     """Per (n-1)-gram ``ending`` of all texts, after how many different characters it occurs: ``continuations``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: set[str] = set()
-        grams: set[str] = set()
-        fresh: list[str] = []
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                for word in pc.unique(_words(batch.column(0).slice(at, _TEXTS_AT_ONCE)).flatten()).to_pylist():
-                    if word in words:
-                        continue
-                    words.add(word)
-                    for gram in _grams(word):
-                        if gram not in grams:
-                            grams.add(gram)
-                            fresh.append(gram)
-                        if len(grams) >= _KEPT_GRAMS:  # forgotten ones may come again; they are made distinct below
-                            yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.string())], ["gram"])
-                            grams, fresh = set(), []
-                    if len(words) >= _KEPT_WORDS:
-                        words = set()
-        yield pa.RecordBatch.from_arrays([pa.array(fresh, pa.string())], ["gram"])
+                words = pc.unique(_words(batch.column(0).slice(at, _TEXTS_AT_ONCE)).flatten())
+                for start in range(0, len(words), _WORDS_AT_ONCE):
+                    grams = _distinct_grams(words.slice(start, _WORDS_AT_ONCE).to_pylist())
+                    yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string())], ["gram"])
 
     return (documents.select("text").mapInArrow(find, "gram string").distinct()
             .groupBy(F.substring("gram", 2, ORDER - 1).alias("ending")).agg(F.count(F.lit(1)).alias("continuations")))
@@ -203,10 +234,10 @@ def score_column(text: Column, spark, model: ToxicityModel) -> Column:
     """Probability that a text is toxic; whole texts are read, null counts as empty."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        parts = [shared.value.score(pa.array(texts[at:at + _TEXTS_AT_ONCE], pa.large_string())) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
-        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.score(texts.slice(at, _TEXTS_AT_ONCE)) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return scored(text)
 
