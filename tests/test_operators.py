@@ -373,3 +373,17 @@ def test_network_training_keeps_no_broadcast_on_the_driver(spark, monkeypatch):
     rows = spark.createDataFrame([(i, i % 2, [float(i % 2), 1.0]) for i in range(20)], "col_pos long, class_idx int, features array<double>")
     mlp.train_network(rows, rows, 2, 2, np.ones(2), hidden=4, latent=2, epochs=2)
     assert len(sent) == 5 and not any(b._jbroadcast.isValid() for b in sent)
+
+
+def test_network_states_are_averaged_before_the_driver(spark):
+    """Nineteen shards give one row, with the mean of their weights by rows."""
+    nets = [mlp.Network([np.full((2, 3), float(i))], [np.full(2, -float(i))]) for i in range(19)]
+    rows = [("fit", i, bytearray(net.to_bytes()), bytearray(net.to_bytes()), 1.0, i + 1, i, 0.0, 0.0, 0) for i, net in enumerate(nets)]
+    rows += [("val", i, None, None, 0.0, 2, 0, 1.5, 2.0, 1) for i in range(19)]
+    merged = mlp.merged_passes(spark.createDataFrame(rows, mlp._PASS_SCHEMA), 19).orderBy("role").collect()
+    mean = np.average(np.arange(19), weights=np.arange(1, 20))
+    assert [(r["role"], r["n"], r["steps"], r["ok"]) for r in merged] == [("fit", 190, 18, 0), ("val", 38, 0, 19)]
+    for blob in (merged[0]["net"], merged[0]["state"]):
+        net = mlp.Network.from_bytes(bytes(blob))
+        assert np.allclose(net.w[0], mean) and np.allclose(net.b[0], -mean)
+    assert merged[1]["net"] is None and merged[1]["wl"] == 19 * 1.5
