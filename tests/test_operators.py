@@ -7,6 +7,7 @@ infinities, repeated keys, ties, singleton clusters and tiny classes.
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -219,6 +220,24 @@ def test_pca_matches_numpy(spark):
     np.testing.assert_allclose(ratio, vals[order[:2]] / vals.sum(), rtol=1e-6)
 
 
+def test_pca_takes_little_memory_on_the_driver(spark):
+    """The covariance must not arrive as single numbers, which take several times its size."""
+    d = 600
+    rows = spark.range(40).select(F.col("id").alias("col_pos"), F.transform(
+        F.sequence(F.lit(1), F.lit(d)), lambda i: F.sin(F.col("id") * i)).alias("features"))
+    embed.fit_pca(rows, 2)
+    tracemalloc.start()
+    try:
+        mean, pc, _ = embed.fit_pca(rows, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    x = np.sin(np.outer(np.arange(40), np.arange(1, d + 1)))
+    np.testing.assert_allclose(mean, x.mean(0), atol=1e-12)
+    np.testing.assert_allclose(np.cov(x, rowvar=False) @ pc[:, 0], pc[:, 0] * (np.cov(x, rowvar=False) @ pc[:, 0] @ pc[:, 0]), atol=1e-9)
+    assert peak < 5 * d * d * 8
+
+
 @pytest.mark.parametrize("block_rows", [4, 1024])
 def test_knn_matches_brute_force(spark, block_rows):
     rng = np.random.default_rng(9)
