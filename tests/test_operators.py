@@ -12,9 +12,11 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from widelab.operators import cluster, embed, evaluation, mlp, prep, sampling
+from widelab.operators import models as M
 
 
 # --------------------------------------------------------------------------- sampling and split
@@ -238,6 +240,22 @@ def test_pca_takes_little_memory_on_the_driver(spark):
     assert peak < 5 * d * d * 8
 
 
+def test_forest_groups_make_one_forest(spark):
+    """Trees of all groups count alike, and each group is fitted on as few partitions as the rows need."""
+    draw = np.random.default_rng(1)
+    rows = spark.createDataFrame([(i, "ab"[i % 2], i % 2, [float(i % 2 + draw.normal() / 4), float(draw.normal())]) for i in range(60)],
+                                 "col_pos long, label string, class_idx int, features array<double>").repartition(6)
+    groups = M.fit_random_forest(rows, ["a", "b", "c"], n_trees=11, max_depth=4)
+    assert sum(m.getNumTrees for m in groups) == 11 and len(groups) == M.FOREST_GROUPS
+    scored = {r["col_pos"]: r for r in M.forest_predict(groups, rows, ["a", "b", "c"]).collect()}
+    for r in rows.limit(5).collect():
+        votes = [t.predictProbability(Vectors.dense(r["features"])).toArray() for m in groups for t in m.trees]
+        assert scored[r["col_pos"]]["probs"] == pytest.approx([*np.mean(votes, axis=0), 0.0])
+    assert sum(r["predicted"] == r["label"] for r in scored.values()) >= 57
+    weights = {r["gene"]: r["weight"] for r in M.forest_importances(groups, ["signal", "noise"], spark).collect()}
+    assert weights["signal"] > weights["noise"] and sum(weights.values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("block_rows", [4, 1024])
 def test_knn_matches_brute_force(spark, block_rows):
     rng = np.random.default_rng(9)
