@@ -37,3 +37,14 @@ def test_modules(spark, table, limit):
 
 def test_no_features(spark):
     assert modules.correlated_modules(spark.createDataFrame([], "col_pos long, feature string, value double")).count() == 0
+
+
+def test_samples_are_shuffled_once(spark, table, monkeypatch):
+    names = [f"g{i:02}" for i in range(table.shape[1])]
+    cells = spark.createDataFrame([(s, n, float(v)) for s, sample in enumerate(table) for n, v in zip(names, sample)],
+                                  "col_pos long, feature string, value double")
+    strips, _ = modules.scaled_strips(cells, strip=5)
+    plan = modules._sums_of_products(strips.cache(), 0, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan and "Repartition" not in plan and "FlatMapGroups" not in plan
+    sums = np.stack([r["products"] for r in modules._sums_of_products(strips.coalesce(1), 0, 1).orderBy("place").collect()])
+    assert np.allclose(sums, np.corrcoef(table.T)[:5, 5:10])

@@ -1,15 +1,17 @@
 """Groups of features that rise and fall together.
 
 Correlations of all pairs of features are sums over samples of products of
-scaled values.  Features are cut into strips; each pair of strips is summed by
-tasks that stream through a share of the samples and hold one matrix of sums.
-Neither samples nor pairs of features ever gather in one place: of each pair of
-strips only the number of links and the groups that these links form go on.
+scaled values.  Features are cut into strips; for each pair of strips, tasks read
+their share of the samples where it is stored and pass on one matrix of sums, so
+samples are not shuffled for it.  Neither samples nor pairs of features ever
+gather in one place: of each pair of strips only the number of links and the
+groups that these links form go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -23,10 +25,12 @@ from widelab import session as wsession
 STRIP = 1024
 #: Samples whose products one task sums.
 SHARE = 1 << 14
+#: Samples that it multiplies at once.
+SAMPLES_AT_ONCE = 1024
 
 
 def scaled_strips(cells: DataFrame, strip: int = STRIP) -> tuple[DataFrame, list[str]]:
-    """(col_pos, strip, values) with each feature centred and of length one over all samples, and the names in order.
+    """(col_pos, strips) with each feature centred and of length one over all samples, and the names in order.
 
     ``cells`` (col_pos, feature, value) has every feature for every sample, and no constant one.
     """
@@ -37,14 +41,26 @@ def scaled_strips(cells: DataFrame, strip: int = STRIP) -> tuple[DataFrame, list
     known = F.broadcast(cells.sparkSession.createDataFrame(moments, "feature string, mean double, sd double, n long, place int"))
     scaled = (F.col("value") - F.col("mean")) / (F.col("sd") * F.sqrt("n"))
     entry = F.struct("place", scaled.alias("v"))
-    return (cells.join(known, "feature").groupBy("col_pos", F.floor(F.col("place") / strip).cast("int").alias("strip"))
-            .agg(F.array_sort(F.collect_list(entry))["v"].alias("values"))), names
+    samples = cells.join(known, "feature").groupBy("col_pos").agg(F.array_sort(F.collect_list(entry))["v"].alias("values"))
+    strips = F.array(*[F.slice("values", start + 1, strip) for start in range(0, max(len(names), 1), strip)])
+    return samples.select("col_pos", strips.alias("strips")), names
 
 
-def _sum_products(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums of products over one share of the samples, for a pair of strips; one row per feature of the first."""
-    sums = sum(np.stack(rows["left"].to_numpy()).T @ np.stack(rows["right"].to_numpy()) for rows in batches)
-    yield pd.DataFrame({"one": key[0], "other": key[1], "place": range(len(sums)), "products": list(sums)})
+def _sums_of_products(samples: DataFrame, one: int, other: int) -> DataFrame:
+    """Each task's sums of products for a pair of strips; one row per feature of the first."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = None
+        for rows in batches:
+            for start in range(0, len(rows), SAMPLES_AT_ONCE):
+                part = rows.iloc[start:start + SAMPLES_AT_ONCE]
+                products = np.stack(part["left"].to_numpy()).T @ np.stack(part["right"].to_numpy())
+                sums = products if sums is None else sums + products
+        if sums is not None:
+            yield pd.DataFrame({"one": one, "other": other, "place": range(len(sums)), "products": list(sums)})
+
+    pair = samples.select(F.get("strips", F.lit(one)).alias("left"), F.get("strips", F.lit(other)).alias("right"))
+    return pair.mapInPandas(add, "one int, other int, place int, products array<double>")
 
 
 def _groups(linked: np.ndarray) -> np.ndarray:
@@ -109,14 +125,10 @@ def correlated_modules(cells: DataFrame, limit: float = 0.7, strip: int = STRIP,
     strips, names = scaled_strips(cells, strip)
     n_strips = max(1, -(-len(names) // strip))
     path = wsession.scratch_path(spark, "strips")
-    strips.groupBy("col_pos").agg(F.array_sort(F.collect_list(F.struct("strip", "values")))["values"].alias("strips")).write.parquet(path)
+    strips.write.parquet(path)
     samples = spark.read.parquet(path)
-    n_shares = max(1, -(-samples.count() // share))
-    pairs = F.array(*[F.struct(F.lit(i).alias("one"), F.lit(j).alias("other")) for i in range(n_strips) for j in range(i, n_strips)])
-    sums = (samples.select("col_pos", "strips", F.inline(pairs))
-            .select("one", "other", F.pmod(F.xxhash64("col_pos"), F.lit(n_shares)).alias("share"),
-                    F.get("strips", F.col("one")).alias("left"), F.get("strips", F.col("other")).alias("right"))
-            .groupBy("one", "other", "share").applyInPandas(_sum_products, "one int, other int, place int, products array<double>"))
+    samples = samples.coalesce(max(1, -(-samples.count() // share)))
+    sums = reduce(DataFrame.unionByName, [_sums_of_products(samples, i, j) for i in range(n_strips) for j in range(i, n_strips)])
     path = wsession.scratch_path(spark, "links")
     sums.groupBy("one", "other").applyInPandas(_links(limit, strip), "place int, first int, n_links long").write.parquet(path)
     links = spark.read.parquet(path).where(F.col("place") < len(names))
