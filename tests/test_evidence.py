@@ -72,3 +72,12 @@ def test_months_are_in_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert month == datetime.date(2026, 1, 1)
+
+
+def test_tasks_rank_no_more_values_as_samples_grow(spark, monkeypatch):
+    monkeypatch.setattr(evidence, "RANKED_AT_ONCE", 100)
+    cells = spark.range(6000).select((F.col("id") % 60).cast("string").alias("feature"))
+    spread = evidence._by_feature(cells, 6000)
+    assert spread.rdd.getNumPartitions() == 60
+    homes = spread.withColumn("part", F.spark_partition_id()).groupBy("feature").agg(F.count_distinct("part").alias("n"))
+    assert homes.where("n = 1").count() == 60

@@ -8,17 +8,28 @@ by class and batch from group moments, which executors combine before the shuffl
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from widelab import session as wsession
 from widelab.functions import ids
 
+#: Values that one task ranks, about; it holds at least one feature.
+RANKED_AT_ONCE = 1_000_000
+
 
 def _finite(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("value", ids.nullify_nonfinite("value")).where(F.col("value").isNotNull())
 
 
+def _by_feature(cells: DataFrame, n: int) -> DataFrame:
+    """About ``n`` cells with each feature in one partition; more cells give more partitions, not larger ones."""
+    least = cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(max(least, math.ceil(n / RANKED_AT_ONCE)), "feature")
+
+
 def _middle(n: Column) -> Column:
     """Places (from 1) of the middle value or values among ``n`` sorted ones; none for no values."""
     both = F.array(F.floor((n + 1) / 2), F.floor((n + 2) / 2))
@@ -36,6 +47,7 @@ def class_separation(labelled: DataFrame, pairs: DataFrame) -> DataFrame:
     spark = labelled.sparkSession
     pairs = pairs.select("label", "feature").distinct()
     cells = _finite(labelled).join(F.broadcast(pairs.select("feature").distinct()), "feature", "left_semi")
+    cells = _by_feature(cells, labelled.count())
     by_value = Window.partitionBy("feature").orderBy("value")
     ranked = cells.select("feature", "label", "value", F.row_number().over(by_value).alias("place"),
                           # rank() is the first place of equal values, the running count their last.
