@@ -240,6 +240,33 @@ def test_pca_takes_little_memory_on_the_driver(spark):
     assert peak < 5 * d * d * 8
 
 
+def test_one_vs_rest_models_are_fitted_together(spark):
+    """More classes must not take more passes over the rows, and each model is at its own optimum."""
+    k, n, d = 8, 160, 12
+    draw = np.random.default_rng(2)
+    y = np.arange(n) % k
+    x = draw.normal(size=(n, d)) + 1.5 * np.eye(k, d)[y]
+    rows = spark.createDataFrame([(i, int(c), v.tolist()) for i, (c, v) in enumerate(zip(y, x))],
+                                 "col_pos long, class_idx int, features array<double>").repartition(3).persist()
+
+    def job_number(group: str) -> int:
+        spark.sparkContext.setJobGroup(group, group)
+        spark.sparkContext.parallelize([1], 1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    before = job_number("before the fit")
+    models = M.fit_logreg_l1_ovr(rows, list("abcdefgh"))
+    assert job_number("after the fit") - before < 150
+    for c, w, b in zip(range(k), models.coefficients, models.intercepts):
+        sign, weight = np.where(y == c, 1, -1), np.where(y == c, n / (2 * (y == c).sum()), n / (2 * (y != c).sum()))
+        slope = -sign * weight / (1 + np.exp(sign * (x @ w + b)))
+        grad = x.T @ slope * 0.5  # C = 0.5
+        assert abs(slope.sum()) < 0.3 and np.abs(grad).max() < 1.05
+        np.testing.assert_allclose(grad[w != 0], -np.sign(w[w != 0]), atol=0.05)
+    scored = M.ovr_predict(models, rows.withColumn("label", F.lit("?")), list("abcdefgh")).toPandas()
+    np.testing.assert_allclose([sum(p) for p in scored["probs"]], 1)
+
+
 def test_forest_groups_make_one_forest(spark):
     """Trees of all groups count alike, and each group is fitted on as few partitions as the rows need."""
     draw = np.random.default_rng(1)
