@@ -129,3 +129,8 @@ def test_whole_study(spark, study, monkeypatch):
     left, sizes, _ = np.linalg.svd(vectors - vectors.mean(0), full_matrices=False)
     np.testing.assert_allclose(np.abs(latent[["pca1", "pca2"]]), np.abs(left[:, :2] * sizes[:2]), atol=1e-6)
     assert len(latent) == 60 and (vectors >= 0).all() and np.isfinite(latent[["umap1", "umap2"]]).all(axis=None)
+
+
+def test_new_samples_are_prepared_once_for_all_models(spark, study):
+    """Reading the scores must not scan the matrix again."""
+    assert not [f for f in modelling.score_new_samples(spark, study).inputFiles() if "expression" in f]
